@@ -334,3 +334,34 @@ def run_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "staging_events": events, "staging_songs": catalog, "songplays": rows,
         "users": star.dim_users(events), "songs": star.dim_songs(catalog),
         "artists": star.dim_artists(catalog), "time": star.dim_time(rows)})
+
+
+# --- approximate answers over the fact ---------------------------------------------
+
+def approx_gap_quantiles(songplays: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median, 90th and 99th percentile of gaps between a user's consecutive plays (seconds)."""
+    from playmart.plans.activity import quantile_rows
+
+    gaps = user_play_gaps(songplays).filter(F.col("gap_seconds").isNotNull())
+    return quantile_rows(gaps, "gap_seconds", [0.5, 0.9, 0.99], "gap_seconds", accuracy)
+
+
+def approx_heavy_songs(songplays: DataFrame, share: float = 0.01) -> DataFrame:
+    """Songs with at least ``share`` of all fact rows, with their play counts.
+
+    Counts are combined map-side per song, so each task ships one partial
+    count per song it saw; the total is a scalar subquery.  The counts are
+    exact, which is within any stated error.
+    """
+    per_song = songplays.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
+    total = songplays.agg(F.count(F.lit(1))).scalar()
+    return (per_song.filter(F.col("n") >= F.lit(share) * total)
+            .select("song_id", F.col("n").cast("double").alias("approx_plays")))
+
+
+def run_approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_gap_quantiles(_fact(spark, data_dir))
+
+
+def run_approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_heavy_songs(_rows(spark, data_dir))
