@@ -172,10 +172,8 @@ def file_date(path: Column) -> Column:
 def late_event_report(lines: DataFrame) -> DataFrame:
     """Per raw log file: events with an integer ts, how many belong to an earlier day, how late."""
     rule = json_load.FieldRule("ts", schemas.STAGING_EVENTS.schema["ts"].dataType, "$['ts']")
-    obj, one_object = json_load._record_object(F.col("line"))
-    ts, _, _ = json_load._typed_field(obj, rule)
-    events = (lines.select("file_path", F.when(one_object, ts).alias("ts"))
-              .filter(F.col("ts").isNotNull())
+    parsed = json_load.stage_records(lines, "line", [rule], required=["ts"], keep=["file_path"])
+    events = (parsed.filter(F.col("reason").isNull()).select("file_path", "ts")
               .withColumn("file_date", file_date(F.col("file_path")))
               .withColumn("days_late", F.datediff("file_date", utc_date("ts"))))
     return events.groupBy("file_path", "file_date").agg(

@@ -56,14 +56,15 @@ def load_staging_events(wh: Warehouse, lines: DataFrame,
     """
     paths = json_load.mapping_paths(mapping)
     json_load.rules_for(schemas.STAGING_EVENTS, paths)
-    parsed = json_load.parse_log_lines(lines, paths)
+    # Parse once into the shared checkpoint folder; both writes read that copy.
+    parsed = json_load.parse_log_lines(lines, paths).checkpoint(eager=True)
     wh.append("staging_events", json_load.staged_log(parsed))
     json_load.bad_log_lines(parsed).write.insertInto(wh.qualified(LOG_QUARANTINE))
 
 
 def load_staging_songs(wh: Warehouse, files: DataFrame) -> None:
     """Stage song files by key name; bad files go to the song quarantine."""
-    parsed = json_load.parse_song_files(files)
+    parsed = json_load.parse_song_files(files).checkpoint(eager=True)
     wh.append("staging_songs", json_load.staged_songs(parsed))
     json_load.bad_song_files(parsed).write.insertInto(wh.qualified(SONG_QUARANTINE))
 
