@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.functions import epoch_ntz, date_parts, int_div, seconds_between
+from playmart.functions import date_parts, epoch_ntz, int_div, region_code, seconds_between
 from playmart.operators import star
 from playmart.operators.sequence import number_in_group, previous_in_group
 from playmart.operators.quality import union_all
@@ -365,3 +365,43 @@ def run_approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_heavy_songs(_rows(spark, data_dir))
+
+
+# --- catalog coverage and reach ----------------------------------------------------
+
+SONGS_NEVER_PLAYED_SQL = f"""
+WITH {SONGPLAYS_CTE_SQL}
+SELECT DISTINCT c.song_id, c.artist_id, c.title
+FROM song_catalog c
+WHERE c.song_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM songplays p WHERE p.song_id = c.song_id)"""
+
+
+def songs_never_played(songplays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct catalog (song_id, artist_id, title) whose song id has no fact row: dead entries."""
+    played = songplays.select("song_id").distinct()
+    songs = (catalog.filter(F.col("song_id").isNotNull())
+             .select("song_id", "artist_id", "title").distinct())
+    return songs.join(played, "song_id", "left_anti")
+
+
+ARTIST_REACH_BY_REGION_SQL = f"""
+WITH {SONGPLAYS_CTE_SQL}
+SELECT artist_id,
+       CASE WHEN strpos(location, ',') > 0 THEN trim(regexp_extract(location, '[^,]*$')) END AS region,
+       COUNT(*) AS n_plays, COUNT(DISTINCT user_id) AS n_listeners
+FROM songplays GROUP BY 1, 2"""
+
+
+def artist_reach_by_region(songplays: DataFrame) -> DataFrame:
+    """Per (artist, region code of the play's location): fact rows and distinct listeners."""
+    return (songplays.groupBy("artist_id", region_code("location").alias("region"))
+            .agg(F.count(F.lit(1)).alias("n_plays"), F.countDistinct("user_id").alias("n_listeners")))
+
+
+def run_songs_never_played(spark: SparkSession, data_dir: str) -> DataFrame:
+    return songs_never_played(_rows(spark, data_dir), tables.song_catalog(spark, data_dir))
+
+
+def run_artist_reach_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return artist_reach_by_region(_rows(spark, data_dir))

@@ -15,6 +15,9 @@ CASES = {
     "user_new_song_ratio": (analyses.run_user_new_song_ratio, analyses.USER_NEW_SONG_RATIO_SQL),
     "top_songs": (analyses.run_top_songs, analyses.TOP_SONGS_SQL),
     "top_artists": (analyses.run_top_artists, analyses.TOP_ARTISTS_SQL),
+    "songs_never_played": (analyses.run_songs_never_played, analyses.SONGS_NEVER_PLAYED_SQL),
+    "artist_reach_by_region": (analyses.run_artist_reach_by_region,
+                               analyses.ARTIST_REACH_BY_REGION_SQL),
     "daily_active_users": (activity.run_daily_active_users, activity.DAILY_ACTIVE_USERS_SQL),
     "page_counts_by_day": (activity.run_page_counts_by_day, activity.PAGE_COUNTS_BY_DAY_SQL),
     "paid_free_plays_by_day": (activity.run_paid_free_plays_by_day, activity.PAID_FREE_PLAYS_BY_DAY_SQL),
