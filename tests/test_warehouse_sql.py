@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from playmart.plans import analyses, checks, etl, incremental, warehouse_sql
+from playmart.sources import staging_sql
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -24,6 +25,12 @@ CASES = {
     "check_not_null": (checks.run_check_not_null, warehouse_sql.CHECK_NOT_NULL_SQL),
     "check_text_width": (checks.run_check_text_width, warehouse_sql.CHECK_TEXT_WIDTH_SQL),
     "check_primary_key": (checks.run_check_primary_key, warehouse_sql.CHECK_PRIMARY_KEY_SQL),
+    "load_staging_events": (etl.run_load_staging_events, staging_sql.LOAD_STAGING_EVENTS_SQL),
+    "bad_log_lines": (etl.run_bad_log_lines, staging_sql.BAD_LOG_LINES_SQL),
+    "load_staging_songs": (etl.run_load_staging_songs, staging_sql.LOAD_STAGING_SONGS_SQL),
+    "bad_song_files": (etl.run_bad_song_files, staging_sql.BAD_SONG_FILES_SQL),
+    "run_etl": (etl.run_run_etl, staging_sql.RUN_ETL_SQL),
+    "late_event_report": (checks.run_late_event_report, staging_sql.LATE_EVENT_REPORT_SQL),
 }
 
 
@@ -36,7 +43,9 @@ def test_matches_sql(spark, data_root, name):
 
 def test_reports_still_run_on_odd_rows(spark, data_root):
     data_dir = f"{data_root}/odd"
-    for name in ("check_not_null", "check_text_width", "table_row_counts", "dim_users"):
+    for name in ("check_not_null", "check_text_width", "table_row_counts", "dim_users",
+                 "load_staging_events", "bad_log_lines", "load_staging_songs", "bad_song_files",
+                 "late_event_report"):
         run, sql = CASES[name]
         assert_same(run(spark, data_dir).collect(), duck(data_dir).execute(sql).fetchall())
 
