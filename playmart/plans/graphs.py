@@ -53,3 +53,24 @@ def run_artist_transition_rank(spark, data_dir):
 
 def run_artist_communities(spark, data_dir):
     return artist_communities(_rows(spark, data_dir))
+
+
+# Connected components as a recursive reachability query (exact, for small graphs).
+ARTIST_COMMUNITIES_SQL = """
+WITH RECURSIVE
+rows AS (
+    SELECT e.userId AS user_id, TIMESTAMP '1970-01-01 00:00:00' + to_seconds(e.ts // 1000) AS start_time,
+           s.artist_id, s.song_id
+    FROM listen_log e JOIN song_catalog s ON e.song = s.title AND e.artist = s.artist_name
+    WHERE e.page = 'NextSong'
+),
+o AS (SELECT artist_id,
+             LAG(artist_id) OVER (PARTITION BY user_id ORDER BY start_time, artist_id, song_id) AS prev
+      FROM rows),
+edges AS (SELECT prev AS a, artist_id AS b FROM o WHERE prev IS NOT NULL AND prev <> artist_id
+          UNION SELECT artist_id, prev FROM o WHERE prev IS NOT NULL AND prev <> artist_id),
+nodes AS (SELECT DISTINCT artist_id FROM rows),
+reach(a, b) AS (SELECT artist_id, artist_id FROM nodes
+                UNION SELECT r.a, e.b FROM reach r JOIN edges e ON r.b = e.a),
+comp AS (SELECT a AS artist_id, MIN(b) AS component FROM reach GROUP BY a)
+SELECT artist_id, component, COUNT(*) OVER (PARTITION BY component) AS component_size FROM comp"""

@@ -15,7 +15,7 @@ def _rows(n=600, seed=3):
     out = []
     for i in range(n):
         # one heavy group ("hot") with half the rows, repeats, and a few NULL values
-        g = "hot" if i % 2 == 0 else f"u{rnd.randint(0, 20)}"
+        g = "hot" if i % 2 == 0 else (None if i % 11 == 1 else f"u{rnd.randint(0, 20)}")
         ts = rnd.randint(0, 20) * 1_800_000 + rnd.choice([0, 0, 1])
         v = None if i % 37 == 0 else rnd.choice(["a", "b", "c"])
         out.append((g, ts, v, i))
@@ -26,7 +26,10 @@ def _rows(n=600, seed=3):
 def test_dense_ids_are_positions_under_any_partitioning(spark):
     df = spark.createDataFrame(_rows(), "g string, ts long, v string, i long")
     order = ["ts", "g", "v", "i"]
-    expected = sorted(df.collect(), key=lambda r: (r.ts, r.g, (r.v is not None, r.v or ""), r.i))
+    def nulls_first(x):
+        return (x is not None, x if x is not None else "")
+
+    expected = sorted(df.collect(), key=lambda r: (r.ts, nulls_first(r.g), nulls_first(r.v), r.i))
     for parts in (1, 3, 7):
         got = assign_dense_ids(df.repartition(parts), order, "id", start=5,
                                num_partitions=parts + 1).orderBy("id").collect()
