@@ -9,11 +9,34 @@ stays short and a lost executor recomputes at most one iteration.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.session import ensure_checkpoint_dir
 
+# Edges per shuffle partition inside the iteration loops.
+EDGES_PER_PARTITION = 1_000_000
+
+
+@contextmanager
+def _loop_partitions(spark: SparkSession, edges: DataFrame):
+    """Size shuffles by the graph, not by the session default, while iterating.
+
+    The loop's tables have one row per node or edge, so a handful of
+    partitions serve small graphs and large graphs get proportionally more.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    wanted = max(1, min(int(before), math.ceil(edges.count() / EDGES_PER_PARTITION)))
+    spark.conf.set(key, str(wanted))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
              max_iter: int = 500, check_every: int = 5) -> DataFrame:
@@ -23,7 +46,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     edges add up).  Mass of nodes without out-edges is spread evenly over all
     nodes.  Iterates until the L1 change is below ``tol``.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
+    spark = nodes.sparkSession
+    ensure_checkpoint_dir(spark)
+    edges = edges.checkpoint(eager=True)
+    with _loop_partitions(spark, edges):
+        return _pagerank(nodes, edges, damping, tol, max_iter, check_every)
+
+
+def _pagerank(nodes, edges, damping, tol, max_iter, check_every):
     nodes = nodes.select("id").distinct().checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
@@ -62,7 +92,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     Min-label propagation over undirected edges, with label pointer jumping
     (a node also takes its label's label) so chains shrink quickly.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
+    spark = nodes.sparkSession
+    ensure_checkpoint_dir(spark)
+    edges = edges.checkpoint(eager=True)
+    with _loop_partitions(spark, edges):
+        return _components(nodes, edges, max_iter)
+
+
+def _components(nodes, edges, max_iter):
     undirected = (edges.select("src", "dst")
                   .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                   .filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
