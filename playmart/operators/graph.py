@@ -9,35 +9,15 @@ stays short and a lost executor recomputes at most one iteration.
 
 from __future__ import annotations
 
-import math
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.session import ensure_checkpoint_dir
+from playmart.session import ensure_checkpoint_dir, shuffle_partitions_for
 
 # Edges per shuffle partition inside the iteration loops.
 EDGES_PER_PARTITION = 1_000_000
 
 
-@contextmanager
-def _loop_partitions(spark: SparkSession, edges: DataFrame):
-    """Size shuffles by the graph, not by the session default, while iterating.
-
-    The loop's tables have one row per node or edge, so a handful of
-    partitions serve small graphs and large graphs get proportionally more.
-    """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    wanted = max(1, min(int(before), math.ceil(edges.count() / EDGES_PER_PARTITION)))
-    spark.conf.set(key, str(wanted))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
              max_iter: int = 500, check_every: int = 5) -> DataFrame:
     """Weighted PageRank: (id, score) with scores summing to 1.
@@ -49,7 +29,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint(eager=True)
-    with _loop_partitions(spark, edges):
+    with shuffle_partitions_for(spark, edges.count(), EDGES_PER_PARTITION):
         return _pagerank(nodes, edges, damping, tol, max_iter, check_every)
 
 
@@ -95,7 +75,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint(eager=True)
-    with _loop_partitions(spark, edges):
+    with shuffle_partitions_for(spark, edges.count(), EDGES_PER_PARTITION):
         return _components(nodes, edges, max_iter)
 
 
