@@ -23,7 +23,7 @@ def _ordered(order: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order]
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` treating NULL as equal to NULL (a NULL group is a group too)."""
     renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
@@ -55,7 +55,7 @@ def previous_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
     across = Window.partitionBy(*group).orderBy(_BUCKET)
     carry = last.select(*group, _BUCKET, F.lag("__last", 1).over(across).alias("__carry"))
 
-    joined = _join_null_safe(lagged, carry, [*group, _BUCKET], "left")
+    joined = join_null_safe(lagged, carry, [*group, _BUCKET], "left")
     chosen = F.coalesce(F.col("__prev"), F.col("__carry"))
     out = joined.select(*df.columns, *[chosen[v].alias(prefix + v) for v in values])
     return out
@@ -73,5 +73,5 @@ def number_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(*group, _BUCKET,
                             F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__off"))
-    joined = _join_null_safe(numbered, offsets, [*group, _BUCKET], "inner")
+    joined = join_null_safe(numbered, offsets, [*group, _BUCKET], "inner")
     return joined.select(*df.columns, (F.col("__off") + F.col("__rn")).cast("bigint").alias(name))
