@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from playmart.plans import analyses, checks, etl, incremental, warehouse_sql
+from playmart.plans import analyses, blocks, checks, etl, incremental, warehouse_sql
 from playmart.sources import staging_sql
 from tests.oracle import assert_same, duck
 
@@ -31,6 +31,17 @@ CASES = {
     "bad_song_files": (etl.run_bad_song_files, staging_sql.BAD_SONG_FILES_SQL),
     "run_etl": (etl.run_run_etl, staging_sql.RUN_ETL_SQL),
     "late_event_report": (checks.run_late_event_report, staging_sql.LATE_EVENT_REPORT_SQL),
+    "insert_append": (blocks.run_insert_append, blocks.INSERT_APPEND_SQL),
+    "cast_on_insert": (blocks.run_cast_on_insert, blocks.CAST_ON_INSERT_SQL),
+    "project_rename": (blocks.run_project_rename, blocks.PROJECT_RENAME_SQL),
+    "filter_plays": (blocks.run_filter_plays, blocks.FILTER_PLAYS_SQL),
+    "filter_known_key": (blocks.run_filter_known_key, blocks.FILTER_KNOWN_KEY_SQL),
+    "join_plays_catalog": (blocks.run_join_plays_catalog, blocks.JOIN_PLAYS_CATALOG_SQL),
+    "join_plays_time": (blocks.run_join_plays_time, blocks.JOIN_PLAYS_TIME_SQL),
+    "count_rows": (blocks.run_count_rows, blocks.COUNT_ROWS_SQL),
+    "user_totals_per_play": (blocks.run_user_totals_per_play, blocks.WINDOW_USER_TOTALS_SQL),
+    "epoch_ms_to_timestamp": (blocks.run_epoch_ms_to_timestamp, blocks.EPOCH_MS_TO_TIMESTAMP_SQL),
+    "extract_date_parts": (blocks.run_extract_date_parts, blocks.EXTRACT_DATE_PARTS_SQL),
 }
 
 
@@ -45,7 +56,7 @@ def test_reports_still_run_on_odd_rows(spark, data_root):
     data_dir = f"{data_root}/odd"
     for name in ("check_not_null", "check_text_width", "table_row_counts", "dim_users",
                  "load_staging_events", "bad_log_lines", "load_staging_songs", "bad_song_files",
-                 "late_event_report"):
+                 "late_event_report", "user_totals_per_play", "filter_known_key"):
         run, sql = CASES[name]
         assert_same(run(spark, data_dir).collect(), duck(data_dir).execute(sql).fetchall())
 
