@@ -177,20 +177,35 @@ def new_song_percentage(songplays: DataFrame) -> DataFrame:
 
 
 def analysis_report(songplays: DataFrame, time: DataFrame) -> DataFrame:
-    """The three answers as (metric, value) rows, always all four metrics, in report order."""
+    """The three answers as (metric, value) rows, always all four metrics, in report order.
+
+    All three answers start from one count per (user, song, second): Spark
+    computes that aggregate once and reuses its shuffle for the per-second,
+    per-user and per-(user, song) sums, so the fact is read once.
+    """
     spark = songplays.sparkSession
-    peak = peak_listening_hour(songplays, time)
+    base = songplays.groupBy("user_id", "song_id", "start_time").agg(F.count(F.lit(1)).alias("n"))
+    per_second = base.groupBy("start_time").agg(F.sum("n").alias("n"))
+    joined = per_second.join(time.select("start_time", "hour"), "start_time")
+    peak = (joined.groupBy("hour").agg(F.sum("n").cast("bigint").alias("count"))
+            .orderBy(F.desc("count"), F.asc("hour")).limit(1))
+    spans = base.groupBy("user_id").agg(
+        F.min("start_time").alias("first_start"), F.max("start_time").alias("last_start"),
+        F.sum("n").alias("n_rows"))
+    gap = spans.agg(F.sum(seconds_between("last_start", "first_start")).alias("span"),
+                    F.sum(F.col("n_rows") - 1).alias("gaps")).select(
+        F.when(F.col("gaps") > 0, F.col("span").cast("double") / F.col("gaps")).alias("value"))
+    per_pair = base.groupBy("user_id", "song_id").agg(F.sum("n").alias("n"))
+    ratios = per_pair.groupBy("user_id").agg(
+        (F.count(F.lit(1)).cast("double") / F.sum("n")).alias("ratio"))
+    new_pct = ratios.agg((F.avg("ratio") * 100).alias("value"))
     values = union_all([
         peak.select(F.lit("peak_listening_hour").alias("metric"),
                     F.col("hour").cast("double").alias("value")),
         peak.select(F.lit("peak_listening_count").alias("metric"),
                     F.col("count").cast("double").alias("value")),
-        avg_time_between_plays(songplays).select(
-            F.lit("avg_time_between_plays").alias("metric"),
-            F.col("average_time_for_user_to_hear_another_song").alias("value")),
-        new_song_percentage(songplays).select(
-            F.lit("new_song_percentage").alias("metric"),
-            F.col("average_percentage_of_new_songs").cast("double").alias("value")),
+        gap.select(F.lit("avg_time_between_plays").alias("metric"), "value"),
+        new_pct.select(F.lit("new_song_percentage").alias("metric"), F.col("value").cast("double")),
     ])
     labels = spark.createDataFrame(
         [("peak_listening_hour", 0), ("peak_listening_count", 1),

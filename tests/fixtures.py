@@ -1,4 +1,7 @@
-"""The small hand-made catalog and log used across tests, with answers worked by hand."""
+"""The small hand-made catalog and log used across tests, with answers worked by hand.
+
+All names, places and listening rows are made up for the tests.
+"""
 
 from playmart import schemas
 
