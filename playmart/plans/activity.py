@@ -430,3 +430,26 @@ def run_approx_daily_listeners(spark, data_dir):
 
 def run_approx_session_duration_quantiles(spark, data_dir):
     return approx_session_duration_quantiles(_events(spark, data_dir))
+
+
+SESSION_LEVEL_MIX_SQL = """
+WITH d AS (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong' AND userId <> '')
+SELECT userId AS user_id, sessionId AS session_id,
+       COUNT(*) FILTER (WHERE level = 'free') AS n_free_plays,
+       COUNT(*) FILTER (WHERE level = 'paid') AS n_paid_plays,
+       COUNT(*) FILTER (WHERE level = 'free') > 0 AND COUNT(*) FILTER (WHERE level = 'paid') > 0
+           AS level_changed
+FROM d GROUP BY userId, sessionId"""
+
+
+def session_level_mix(events: DataFrame) -> DataFrame:
+    """Per (known user, session): plays while free and while paid (repeats once), and whether both occur."""
+    d = dedupe_events(plays(events).filter(known_user()))
+    agg = d.groupBy(F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id")).agg(
+        F.count_if(F.col("level") == F.lit("free")).alias("n_free_plays"),
+        F.count_if(F.col("level") == F.lit("paid")).alias("n_paid_plays"))
+    return agg.withColumn("level_changed", (F.col("n_free_plays") > 0) & (F.col("n_paid_plays") > 0))
+
+
+def run_session_level_mix(spark, data_dir):
+    return session_level_mix(_events(spark, data_dir))
