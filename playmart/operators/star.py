@@ -22,27 +22,63 @@ def plays(events: DataFrame) -> DataFrame:
     return events.filter(F.col("page") == F.lit(PLAY_PAGE))
 
 
-def match_plays_to_catalog(events: DataFrame, catalog: DataFrame) -> DataFrame:
+_PLAY_COLUMNS = ("ts", "userId", "level", "sessionId", "location", "userAgent", "song", "artist")
+
+
+def _skew_join_on(spark) -> bool:
+    conf = spark.conf
+    return (conf.get("spark.sql.adaptive.enabled", "true") == "true"
+            and conf.get("spark.sql.adaptive.skewJoin.enabled", "true") == "true")
+
+
+def match_plays_to_catalog(events: DataFrame, catalog: DataFrame, salt: bool | None = None,
+                           salt_buckets: int = 32, hot_share: float = 0.001) -> DataFrame:
     """Pair every play with every catalog row of the same title and artist name.
 
     Text must match byte for byte and NULL matches nothing.  One output row per
     pair: repeated plays and repeated catalog rows multiply, unmatched plays
     vanish.  Only the columns the fact needs are read on either side.
 
-    The join strategy is left to Spark: the catalog side is broadcast only when
-    its measured size is under ``spark.sql.autoBroadcastJoinThreshold``
-    (checked again at run time by adaptive execution); otherwise a sort-merge
-    join runs, with adaptive skew splitting for hot titles.
+    The catalog side is broadcast only when Spark measures it under
+    ``spark.sql.autoBroadcastJoinThreshold``; otherwise a sort-merge join runs.
+    A few hot titles can hold a large share of all plays.  With adaptive skew
+    handling on, Spark splits their partitions at run time; otherwise (or with
+    ``salt=True``) the hot keys are salted: keys holding at least
+    ``hot_share`` of the plays (so at most ``1 / hot_share`` keys, a bounded
+    broadcast) spread their plays over ``salt_buckets`` partitions and their
+    few catalog rows are copied to each.
     """
-    p = plays(events).select("ts", "userId", "level", "sessionId", "location", "userAgent",
-                             "song", "artist")
+    p = plays(events).select(*_PLAY_COLUMNS)
     c = catalog.select("title", "artist_name", "song_id", "artist_id")
-    return p.join(c, (p["song"] == c["title"]) & (p["artist"] == c["artist_name"]), "inner")
-
-
-def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    if salt is None:
+        salt = not _skew_join_on(events.sparkSession)
+    if not salt:
+        return p.join(c, (p["song"] == c["title"]) & (p["artist"] == c["artist_name"]), "inner")
+    keyed = p.filter(F.col("song").isNotNull() & F.col("artist").isNotNull())
+    per_key = keyed.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("n"))
+    total = keyed.agg(F.count(F.lit(1))).scalar()
+    hot = (per_key.filter(F.col("n") >= F.lit(hot_share) * total)
+           .select("song", "artist", F.lit(True).alias("hot")))
+    # Deterministic salt from the play itself, so a recomputed task sends rows to the same place.
+    play_salt = F.pmod(F.xxhash64(*_PLAY_COLUMNS), F.lit(salt_buckets))
+    salted_plays = (keyed.join(F.broadcast(hot), ["song", "artist"], "left")
+                    .withColumn("salt", F.when(F.col("hot"), play_salt).otherwise(F.lit(0)))
+                    .drop("hot"))
+    hot_titles = hot.select(F.col("song").alias("title"), F.col("artist").alias("artist_name"), "hot")
+    copies = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_catalog = (c.join(F.broadcast(hot_titles), ["title", "artist_name"], "left")
+                      .select("title", "artist_name", "song_id", "artist_id",
+                              F.explode(copies).alias("c_salt")))
+    joined = salted_plays.join(
+        salted_catalog, (salted_plays["song"] == salted_catalog["title"])
+        & (salted_plays["artist"] == salted_catalog["artist_name"])
+        & (salted_plays["salt"] == salted_catalog["c_salt"]), "inner")
+    return joined.select(*_PLAY_COLUMNS, "title", "artist_name", "song_id", "artist_id")
+
+
+def songplay_rows(events: DataFrame, catalog: DataFrame, salt: bool | None = None) -> DataFrame:
     """The fact's rows without ``songplay_id`` (the shape analyses need)."""
-    m = match_plays_to_catalog(events, catalog)
+    m = match_plays_to_catalog(events, catalog, salt=salt)
     return m.select(
         epoch_ms_to_start_time("ts").alias("start_time"),
         F.col("userId").alias("user_id"),

@@ -53,3 +53,16 @@ def test_number_in_group_matches_row_number(spark):
     w = Window.partitionBy("g").orderBy("ts", "i")
     brute = df.select("*", F.row_number().over(w).cast("bigint").alias("rn")).collect()
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, brute), key=str)
+
+
+def test_salted_play_join_equals_the_plain_join(spark, data_root):
+    from playmart.operators import star
+    from playmart.sources import tables
+
+    for folder in ("sf0.001", "odd"):
+        d = f"{data_root}/{folder}"
+        events, catalog = tables.listen_log(spark, d), tables.song_catalog(spark, d)
+        plain = star.songplay_rows(events, catalog, salt=False)
+        salted = star.songplay_rows(events, catalog, salt=True)
+        assert sorted(map(tuple, salted.collect()), key=repr) == \
+            sorted(map(tuple, plain.collect()), key=repr)
