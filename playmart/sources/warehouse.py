@@ -93,13 +93,3 @@ class Warehouse:
         """Append rows; never overwrites.  Fails, leaving the table unchanged, on a rule violation."""
         spec = schemas.BY_NAME[name]
         self.prepare(spec, df).write.insertInto(self.qualified(name), overwrite=False)
-
-    def next_songplay_id(self):
-        """A one-value column: the highest stored ``songplay_id`` plus one, or 0."""
-        stored = self.table("songplays").agg(
-            F.coalesce(F.max("songplay_id") + 1, F.lit(0)).alias("next_id"))
-        return stored.scalar()
-
-    def row_counts(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
-        names = list(names) if names is not None else [t.name for t in schemas.ALL_TABLES]
-        return {n: self.table(n) for n in names}
