@@ -453,3 +453,64 @@ def session_level_mix(events: DataFrame) -> DataFrame:
 
 def run_session_level_mix(spark, data_dir):
     return session_level_mix(_events(spark, data_dir))
+
+
+UPGRADE_WINDOW_DAYS = 14
+
+UPGRADE_LISTENING_CHANGE_SQL = f"""
+WITH k AS (SELECT DISTINCT * FROM listen_log WHERE userId <> ''),
+u AS (SELECT userId, MIN(ts) AS upgrade_ts FROM k WHERE page = 'Submit Upgrade' GROUP BY userId),
+p AS (SELECT k.userId, k.ts, u.upgrade_ts, {_DAY_SQL.replace("ts", "k.ts")} AS day
+      FROM k JOIN u ON k.userId = u.userId
+      WHERE k.page = 'NextSong'
+        AND k.ts >= u.upgrade_ts - {UPGRADE_WINDOW_DAYS} * 86400000
+        AND k.ts < u.upgrade_ts + {UPGRADE_WINDOW_DAYS} * 86400000),
+a AS (SELECT userId,
+             COUNT(*) FILTER (WHERE ts < upgrade_ts) AS plays_before,
+             COUNT(DISTINCT CASE WHEN ts < upgrade_ts THEN day END) AS days_before,
+             COUNT(*) FILTER (WHERE ts >= upgrade_ts) AS plays_after,
+             COUNT(DISTINCT CASE WHEN ts >= upgrade_ts THEN day END) AS days_after
+      FROM p GROUP BY userId)
+SELECT u.userId AS user_id, u.upgrade_ts,
+       COALESCE(a.plays_before, 0) AS plays_before, COALESCE(a.days_before, 0) AS active_days_before,
+       COALESCE(a.plays_after, 0) AS plays_after, COALESCE(a.days_after, 0) AS active_days_after,
+       CAST(a.plays_before AS DOUBLE) / NULLIF(a.days_before, 0) AS plays_per_day_before,
+       CAST(a.plays_after AS DOUBLE) / NULLIF(a.days_after, 0) AS plays_per_day_after
+FROM u LEFT JOIN a ON a.userId = u.userId"""
+
+
+def upgrade_listening_change(events: DataFrame, days: int = UPGRADE_WINDOW_DAYS) -> DataFrame:
+    """Per user who upgraded: plays and active days in the ``days`` before and after the first upgrade.
+
+    Plays are counted once per distinct log row; plays per active day are
+    NULL when the user had no play in that window.
+    """
+    known = events.filter(known_user())
+    upgrades = (known.filter(F.col("page") == F.lit(SUBMIT_UPGRADE_PAGE))
+                .groupBy("userId").agg(F.min("ts").alias("upgrade_ts")))
+    span = F.lit(days * 86_400_000)
+    window_plays = (dedupe_events(plays(known)).select("userId", "ts")
+                    .join(upgrades, "userId")
+                    .filter((F.col("ts") >= F.col("upgrade_ts") - span)
+                            & (F.col("ts") < F.col("upgrade_ts") + span))
+                    .withColumn("after", F.col("ts") >= F.col("upgrade_ts"))
+                    .withColumn("day", utc_date("ts")))
+    agg = window_plays.groupBy("userId").agg(
+        F.count_if(~F.col("after")).alias("plays_before"),
+        F.countDistinct(F.when(~F.col("after"), F.col("day"))).alias("active_days_before"),
+        F.count_if(F.col("after")).alias("plays_after"),
+        F.countDistinct(F.when(F.col("after"), F.col("day"))).alias("active_days_after"))
+    out = upgrades.join(agg, "userId", "left").na.fill(
+        0, ["plays_before", "active_days_before", "plays_after", "active_days_after"])
+
+    def per_day(plays_col: str, days_col: str):
+        return F.when(F.col(days_col) > 0, F.col(plays_col).cast("double") / F.col(days_col))
+
+    return out.select(F.col("userId").alias("user_id"), "upgrade_ts", "plays_before",
+                      "active_days_before", "plays_after", "active_days_after",
+                      per_day("plays_before", "active_days_before").alias("plays_per_day_before"),
+                      per_day("plays_after", "active_days_after").alias("plays_per_day_after"))
+
+
+def run_upgrade_listening_change(spark, data_dir):
+    return upgrade_listening_change(_events(spark, data_dir))

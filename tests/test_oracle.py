@@ -34,6 +34,8 @@ CASES = {
     "weekly_cohort_retention": (activity.run_weekly_cohort_retention, activity.WEEKLY_COHORT_RETENTION_SQL),
     "dedupe_log_events": (activity.run_dedupe_log_events, activity.DEDUPE_LOG_EVENTS_SQL),
     "session_level_mix": (activity.run_session_level_mix, activity.SESSION_LEVEL_MIX_SQL),
+    "upgrade_listening_change": (activity.run_upgrade_listening_change,
+                                 activity.UPGRADE_LISTENING_CHANGE_SQL),
     "unmatched_plays": (checks.run_unmatched_plays, checks.UNMATCHED_PLAYS_SQL),
     "multi_match_plays": (checks.run_multi_match_plays, checks.MULTI_MATCH_PLAYS_SQL),
     "catalog_key_conflicts": (checks.run_catalog_key_conflicts, checks.CATALOG_KEY_CONFLICTS_SQL),
