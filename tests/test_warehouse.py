@@ -89,3 +89,35 @@ def test_reset_without_load_spares_staging(spark, scratch):
     etl.reset_warehouse(wh, include_staging=False)
     assert wh.table("staging_events").count() == 8
     assert wh.table("songplays").count() == 0
+
+
+def test_whole_run_from_raw_files(spark, scratch):
+    import json
+    import os
+
+    from playmart.sources import json_load
+
+    # Made-up raw log lines and song file for the test.
+    raw = os.path.join(scratch, "raw")
+    os.makedirs(os.path.join(raw, "log-data", "2026", "01"))
+    os.makedirs(os.path.join(raw, "song_data", "A", "B"))
+    with open(os.path.join(raw, "log-data", "2026", "01", "2026-01-02-events.json"), "w") as fh:
+        for i in range(3):
+            fh.write(json.dumps({"artist": "Ann", "page": "NextSong", "song": "Alpha", "sessionId": 1,
+                                 "ts": 1767312000000 + i * 60000, "userId": "7", "level": "free"}) + "\n")
+        fh.write("{broken\n")
+    with open(os.path.join(raw, "song_data", "A", "B", "TR1.json"), "w") as fh:
+        fh.write(json.dumps({"num_songs": 1, "artist_id": "AR1", "artist_name": "Ann", "song_id": "SO1",
+                             "title": "Alpha", "duration": 200.5, "year": 2001}))
+    wh = Warehouse(spark, database="wh_raw", location=os.path.join(scratch, "wh"), buckets=4)
+    counts = etl.run_etl(wh, json_load.read_log_files(spark, os.path.join(raw, "log-data")),
+                         json_load.key_paths(schemas.STAGING_EVENTS),
+                         json_load.read_song_files(spark, os.path.join(raw, "song_data")))
+    assert {r.table_name: r.n_rows for r in counts.collect()} == {
+        "staging_events": 3, "staging_songs": 1, "songplays": 3, "users": 1, "songs": 1,
+        "artists": 1, "time": 3}
+    report = {r.metric: r.value for r in
+              analyses.analysis_report(wh.table("songplays"), wh.table("time")).collect()}
+    assert report["avg_time_between_plays"] == pytest.approx(60.0)
+    assert report["new_song_percentage"] == pytest.approx(100 / 3)
+    assert [r.reason for r in wh.table(etl.LOG_QUARANTINE).collect()] == ["malformed"]
