@@ -162,18 +162,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = docs.mapInArrow(_sign, SIGNED).checkpoint()
     classes = (signed.filter("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles")
                .agg(F.min_by(F.struct("doc_id", "minima", "bands"), "doc_id").alias("c")))
-    members = classes.select(F.col("c.doc_id").alias("rep"), "c.minima", F.explode("c.bands").alias("band"))
-    # Centres are drawn in the same random order in every bucket, so a group meets few of them.
-    buckets = (members.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("rep"), "rep", "minima"))
-                                           .alias("centre")).filter("n > 1"))
-    shared = members.join(buckets, "band").select(
-        "band", "rep", "minima", "n", F.col("centre.rep").alias("centre"), F.col("centre.minima").alias("centre_minima")
-    ).checkpoint()
-    pairs = (shared.filter("rep != centre").groupBy(F.col("centre").alias("a"), F.col("rep").alias("b"))
-             .agg(F.first("centre_minima").alias("minima_a"), F.first("minima").alias("minima_b"))
+    minima = classes.select(F.col("c.doc_id").alias("rep"), "c.minima")
+    members = classes.select(F.col("c.doc_id").alias("rep"), F.explode("c.bands").alias("band"))
+    # The smallest class is the centre of every bucket it is in, so a group meets few centres.
+    buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.min("rep").alias("centre")).filter("n > 1")
+    shared = members.join(buckets, "band").checkpoint()
+    pairs = (shared.filter("rep != centre").select(F.col("centre").alias("a"), F.col("rep").alias("b")).distinct()
+             .join(minima.toDF("a", "minima_a"), "a").join(minima.toDF("b", "minima_b"), "b")
              .mapInArrow(_agreeing, "a long, b long"))
     links = _confirm(pairs, docs).checkpoint()
-    links = links.unionByName(_links_across(shared, connected_components(links), docs)).checkpoint()
+    links = links.unionByName(_links_across(shared, connected_components(links), minima, docs)).checkpoint()
     found = connected_components(links).select(F.col("node").alias("rep"), F.col("component").alias("found"))
     of_class = (classes.select("set_a", "set_b", "n_shingles", F.col("c.doc_id").alias("rep")).join(found, "rep", "left")
                 .select("set_a", "set_b", "n_shingles", F.coalesce("found", "rep").alias("component")))
@@ -184,17 +182,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
 
 
-def _links_across(shared: DataFrame, found: DataFrame, docs: DataFrame) -> DataFrame:
+def _links_across(shared: DataFrame, found: DataFrame, minima: DataFrame, docs: DataFrame) -> DataFrame:
     """Links between components that share a bucket in which not every pair has been compared."""
     labelled = (shared.filter("n > 2").join(found.select(F.col("node").alias("rep"), "component"), "rep", "left")
-                .select("band", "rep", "minima", "n", F.coalesce("component", "rep").alias("component")))
+                .select("band", "rep", "n", F.coalesce("component", "rep").alias("component")))
     sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("size"), F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("set"))
     # Buckets with the same classes are compared once.
     open_buckets = (sizes.groupBy("band").agg(F.count("*").alias("components"), F.sum("set").alias("set"),
                                               F.max(F.struct("size", "component")).alias("largest"))
                     .filter("components > 1").groupBy("set")
                     .agg(F.min(F.struct("band", F.col("largest.component").alias("largest"))).alias("b")).select("b.*"))
-    rows = labelled.join(open_buckets, "band").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
+    rows = labelled.join(open_buckets, "band").join(minima, "rep").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     held = rows.select("band", "rep", "minima", "component", F.lit(False).alias("asks"), block.alias("asked"),
