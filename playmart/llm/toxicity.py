@@ -18,11 +18,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import textblocks
 from playmart.llm.sampling import bounded_sample
+from playmart.llm.storage import stored
 from playmart.sources.tables import read_table
 
 # Labelled documents to learn from, at most (about), and the largest text among them in bytes.
@@ -127,20 +129,50 @@ def learn_toxicity(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> T
     """
     usable = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).filter(
         f"toxic is not null and octet_length(text) <= {TRAINING_TEXT_BYTES}")
-    sample = bounded_sample(usable, "doc_id", training_rows).select("doc_id", "text", "toxic").orderBy("doc_id").toArrow()
-    toxic = sample["toxic"].to_numpy() == 1
-    hashes, doc, sentence, sentences = _signs(sample["text"].combine_chunks() if len(sample) else pa.array([], pa.string()))
-    order = np.lexsort((doc, hashes))
-    new = np.ones(len(order), bool)
-    new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(doc[order]) != 0)
-    signs, at = np.unique(hashes[order][new], return_inverse=True)
-    seen = np.bincount(at, minlength=len(signs))
-    bad = np.bincount(at, toxic[doc[order][new]], len(signs))
-    share = toxic.mean() if len(toxic) else 0.0
-    surplus = (bad - share * seen) / np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
-    signs = signs[(bad >= LEAST_DOCUMENTS) & (surplus >= LEAST_SURPLUS)]
-    rows, places = ToxicityModel(signs, np.zeros(len(signs)), 0.0).places(hashes)
-    return _fit(doc[rows], sentence[rows], places, sentences, toxic, signs)
+    sample = stored(bounded_sample(usable, "doc_id", training_rows), "toxicity")
+    rows, bad_rows = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    share = bad_rows / max(rows, 1)
+    surplus = (F.col("bad") - share * F.col("seen")) / F.sqrt(F.col("seen") * max(share * (1 - share), 1e-9))
+    signs = (sample.mapInArrow(_sign_counts, "sign long, seen long, bad long")
+             .groupBy("sign").agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad"))
+             .filter((F.col("bad") >= LEAST_DOCUMENTS) & (surplus >= LEAST_SURPLUS)).select("sign").toArrow())
+    known = ToxicityModel(np.sort(signs["sign"].to_numpy().view(np.uint64)), np.zeros(len(signs)), 0.0)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in textblocks.slices(batch, "text"):
+                hashes, row, sentence, count = _signs(part["text"])
+                hit, at = known.places(hashes)
+                order = np.argsort(row[hit], kind="stable")
+                hit, at = hit[order], at[order]
+                bounds = pa.array(np.searchsorted(row[hit], np.arange(part.num_rows + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].cast(pa.int64()), part["toxic"], pa.array(count, pa.int64()),
+                     pa.ListArray.from_arrays(bounds, pa.array(sentence[hit], pa.int64())),
+                     pa.ListArray.from_arrays(bounds, pa.array(at, pa.int64()))], ["doc_id", "toxic", "sentences", "of", "signs"])
+
+    found = sample.mapInArrow(find, "doc_id long, toxic int, sentences long, of array<long>, signs array<long>").orderBy("doc_id")
+    found = found.toArrow().combine_chunks()
+    doc = np.repeat(np.arange(len(found)), pc.list_value_length(found["of"]).to_numpy())
+    of, at = (pc.list_flatten(found[c]).to_numpy() for c in ("of", "signs"))
+    # Sentences were numbered in each task on its own.
+    _, sentence = np.unique(np.stack([doc, of]), axis=1, return_inverse=True)
+    return _fit(doc, sentence.ravel(), at, found["sentences"].to_numpy(), found["toxic"].to_numpy() == 1, known.signs)
+
+
+def _sign_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents, and in how many toxic ones, each sign is."""
+    for batch in batches:
+        for part in textblocks.slices(batch, "text"):
+            hashes, row, _, _ = _signs(part["text"])
+            order = np.lexsort((row, hashes))
+            hashes, row = hashes[order], row[order]
+            new = np.ones(len(row), bool)
+            new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
+            signs, at, seen = np.unique(hashes[new], return_inverse=True, return_counts=True)
+            bad = np.bincount(at, part["toxic"].to_numpy()[row[new]] == 1, len(signs))
+            yield pa.RecordBatch.from_arrays([pa.array(signs.view(np.int64)), pa.array(seen, pa.int64()),
+                                              pa.array(bad.astype(np.int64))], ["sign", "seen", "bad"])
 
 
 def toxicity(text: str | Column, model: ToxicityModel) -> Column:
