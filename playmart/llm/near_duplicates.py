@@ -11,8 +11,9 @@ reachable over links.
 3. Pairs whose signatures agree well enough are confirmed on the full sets, and
    the links give components.
 4. Only buckets that still hold several components are compared further: the
-   classes outside the bucket's largest component against the others, in blocks
-   of signatures, and again confirmed on the full sets.
+   classes outside the bucket's largest component with those of all others, in
+   blocks of bounded size.  Where signatures agree, the full sets decide inside
+   the block, and one link to each other component is returned.
 
 At the threshold itself a pair shares no band key with a probability of 5 in
 a million, and less above it.
@@ -39,7 +40,7 @@ BANDS, ROWS = 32, 4
 # Of 128 minima, a pair at the threshold has 96 in common on average and fewer than 74 once in 100,000.
 AGREEING_MINIMA = 74
 # Classes of a bucket compared at once.
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 1024
 # Shingles hashed at once, so that they stay in the processor's cache.
 HASH_ROWS = 1 << 15
 
@@ -128,18 +129,26 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _across(table: pa.Table) -> pa.Table:
-    """Agreeing pairs between the asking classes of a block and its classes of other components."""
-    asks = table["asks"].combine_chunks().to_numpy(zero_copy_only=False)
+    """One link from each asking class of a block to each other component with a similar class in it."""
+    table = table.combine_chunks()
+    asks = table["asks"].to_numpy()
     ids, labels = table["rep"].to_numpy(), table["component"].to_numpy()
-    minima = _signature_matrix(table["minima"].combine_chunks())
-    members = ~asks
-    a, b = [], []
+    minima = _signature_matrix(table["minima"])
+    shingles, bounds = _shingles(table["text"].combine_chunks())
+    sets = [np.unique(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    sizes = np.array([len(s) for s in sets])
+    members = np.flatnonzero(~asks)
+    links = []
     for i in np.flatnonzero(asks):
-        same = (minima[members] == minima[i]).sum(axis=1)
-        hit = ids[members][(same >= AGREEING_MINIMA) & (labels[members] != labels[i])]
-        a.append(np.full(len(hit), ids[i]))
-        b.append(hit)
-    return pa.table({"a": np.concatenate(a or [ids[:0]]), "b": np.concatenate(b or [ids[:0]])})
+        near = members[((minima[members] == minima[i]).sum(axis=1) >= AGREEING_MINIMA) & (labels[members] != labels[i])]
+        if len(near):
+            others = np.concatenate([sets[j] for j in near])
+            at = np.minimum(np.searchsorted(sets[i], others), sizes[i] - 1)
+            both = np.add.reduceat((sets[i][at] == others).astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+            linked = near[100 * both >= PERCENT * (sizes[i] + sizes[near] - both)]
+            links += [(ids[i], ids[linked[j]]) for j in np.unique(labels[linked], return_index=True)[1]]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -167,11 +176,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # The smallest class is the centre of every bucket it is in, so a group meets few centres.
     buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.min("rep").alias("centre")).filter("n > 1")
     shared = members.join(buckets, "band").checkpoint()
-    pairs = (shared.filter("rep != centre").select(F.col("centre").alias("a"), F.col("rep").alias("b")).distinct()
-             .join(minima.toDF("a", "minima_a"), "a").join(minima.toDF("b", "minima_b"), "b")
-             .mapInArrow(_agreeing, "a long, b long"))
-    links = _confirm(pairs, docs).checkpoint()
-    links = links.unionByName(_links_across(shared, connected_components(links), minima, docs)).checkpoint()
+    pairs = (shared.filter("rep != centre").select(F.col("centre").alias("a"), F.col("rep").alias("b")).distinct())
+    links = _confirm(_with_agreeing_minima(pairs, minima), docs).checkpoint()
+    links = links.unionByName(_links_across(_labelled(shared, connected_components(links)), minima, docs)).checkpoint()
     found = connected_components(links).select(F.col("node").alias("rep"), F.col("component").alias("found"))
     of_class = (classes.select("set_a", "set_b", "n_shingles", F.col("c.doc_id").alias("rep")).join(found, "rep", "left")
                 .select("set_a", "set_b", "n_shingles", F.coalesce("found", "rep").alias("component")))
@@ -182,26 +189,33 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
 
 
-def _links_across(shared: DataFrame, found: DataFrame, minima: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links between components that share a bucket in which not every pair has been compared."""
-    labelled = (shared.filter("n > 2").join(found.select(F.col("node").alias("rep"), "component"), "rep", "left")
-                .select("band", "rep", "n", F.coalesce("component", "rep").alias("component")))
+def _with_agreeing_minima(pairs: DataFrame, minima: DataFrame) -> DataFrame:
+    return (pairs.join(minima.toDF("a", "minima_a"), "a").join(minima.toDF("b", "minima_b"), "b")
+            .mapInArrow(_agreeing, "a long, b long"))
+
+
+def _labelled(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """The classes of buckets in which not every pair has been compared, with their components so far."""
+    return (shared.filter("n > 2").join(found.select(F.col("node").alias("rep"), "component"), "rep", "left")
+            .select("band", "rep", "n", F.coalesce("component", "rep").alias("component")))
+
+
+def _links_across(labelled: DataFrame, minima: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between components that share a bucket."""
     sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("size"), F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("set"))
     # Buckets with the same classes are compared once.
     open_buckets = (sizes.groupBy("band").agg(F.count("*").alias("components"), F.sum("set").alias("set"),
                                               F.max(F.struct("size", "component")).alias("largest"))
                     .filter("components > 1").groupBy("set")
                     .agg(F.min(F.struct("band", F.col("largest.component").alias("largest"))).alias("b")).select("b.*"))
-    rows = labelled.join(open_buckets, "band").join(minima, "rep").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
+    rows = labelled.join(open_buckets, "band").join(minima, "rep").join(docs.toDF("rep", "text"), "rep").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    held = rows.select("band", "rep", "minima", "component", F.lit(False).alias("asks"), block.alias("asked"),
+    held = rows.select("band", "rep", "minima", "text", "component", F.lit(False).alias("asks"), block.alias("asked"),
                        F.explode(every).alias("asking"))
-    asking = rows.filter("component != largest").select("band", "rep", "minima", "component", F.lit(True).alias("asks"),
+    asking = rows.filter("component != largest").select("band", "rep", "minima", "text", "component", F.lit(True).alias("asks"),
                                                         F.explode(every).alias("asked"), block.alias("asking"))
-    pairs = (held.unionByName(asking).groupBy("band", "asked", "asking").applyInArrow(_across, "a long, b long")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return _confirm(pairs, docs)
+    return held.unionByName(asking).groupBy("band", "asked", "asking").applyInArrow(_across, "a long, b long")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
