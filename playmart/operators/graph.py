@@ -9,17 +9,16 @@ stays short and a lost executor recomputes at most one iteration.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.session import ensure_checkpoint_dir, shuffle_partitions_for
-
-# Edges per shuffle partition inside the iteration loops.
-EDGES_PER_PARTITION = 1_000_000
+from playmart.session import ensure_checkpoint_dir
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 500, check_every: int = 5) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """Weighted PageRank: (id, score) with scores summing to 1.
 
     ``nodes`` has ``id``; ``edges`` has ``src``, ``dst`` and ``weight`` (parallel
@@ -29,11 +28,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint(eager=True)
-    with shuffle_partitions_for(spark, edges.count(), EDGES_PER_PARTITION):
-        return _pagerank(nodes, edges, damping, tol, max_iter, check_every)
-
-
-def _pagerank(nodes, edges, damping, tol, max_iter, check_every):
     nodes = nodes.select("id").distinct().checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
@@ -45,7 +39,7 @@ def _pagerank(nodes, edges, damping, tol, max_iter, check_every):
                   .checkpoint(eager=True))
     has_out = out_weight.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     ranks = nodes.select("id", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         contrib = (transition.join(ranks.withColumnRenamed("id", "src"), "src")
                    .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("c")))
         dangling = (ranks.join(has_out, "id", "left").filter(F.col("has_out").isNull())
@@ -66,7 +60,7 @@ def _pagerank(nodes, edges, damping, tol, max_iter, check_every):
     return ranks
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component, component_size): component is the smallest id reachable from a node.
 
     Min-label propagation over undirected edges, with label pointer jumping
@@ -75,16 +69,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint(eager=True)
-    with shuffle_partitions_for(spark, edges.count(), EDGES_PER_PARTITION):
-        return _components(nodes, edges, max_iter)
-
-
-def _components(nodes, edges, max_iter):
     undirected = (edges.select("src", "dst")
                   .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                   .filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
     labels = nodes.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_iter):
+    while True:
         from_neighbors = (undirected.join(labels.withColumnRenamed("id", "src"), "src")
                           .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nl")))
         hop = labels.join(from_neighbors, "id", "left").select(

@@ -51,22 +51,22 @@ def load_staging_events(wh: Warehouse, lines: DataFrame,
                         mapping: DataFrame | Sequence[str]) -> None:
     """Stage log lines by the field mapping; bad lines go to the log quarantine.
 
-    The mapping is validated before any job starts.  A failed staging write
-    commits nothing, so ``staging_events`` is left as it was.
+    The mapping is validated before any job starts, and the quarantine is written
+    first: whichever write fails, ``staging_events`` is left as it was.
     """
     paths = json_load.mapping_paths(mapping)
     json_load.rules_for(schemas.STAGING_EVENTS, paths)
     # Parse once into the shared checkpoint folder; both writes read that copy.
     parsed = json_load.parse_log_lines(lines, paths).checkpoint(eager=True)
-    wh.append("staging_events", json_load.staged_log(parsed))
     json_load.bad_log_lines(parsed).write.insertInto(wh.qualified(LOG_QUARANTINE))
+    wh.append("staging_events", json_load.staged_log(parsed))
 
 
 def load_staging_songs(wh: Warehouse, files: DataFrame) -> None:
     """Stage song files by key name; bad files go to the song quarantine."""
     parsed = json_load.parse_song_files(files).checkpoint(eager=True)
-    wh.append("staging_songs", json_load.staged_songs(parsed))
     json_load.bad_song_files(parsed).write.insertInto(wh.qualified(SONG_QUARANTINE))
+    wh.append("staging_songs", json_load.staged_songs(parsed))
 
 
 def transform_star_schema(wh: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -8,10 +8,8 @@ creates a local one when none is set (single-machine runs and tests).
 
 from __future__ import annotations
 
-import math
 import tempfile
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,21 +60,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-@contextmanager
-def shuffle_partitions_for(spark: SparkSession, rows: int, rows_per_partition: int = 1_000_000):
-    """Within the block, size shuffles for ``rows`` rows instead of the session default.
-
-    For loops over tables whose size follows users, artists or days rather
-    than the log, a few partitions do the work without per-task overhead;
-    the session's setting is the upper bound and is restored afterwards.
-    """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    wanted = max(1, min(int(before), math.ceil(rows / rows_per_partition)))
-    spark.conf.set(key, str(wanted))
-    try:
-        yield wanted
-    finally:
-        spark.conf.set(key, before)
