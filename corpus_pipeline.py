@@ -29,8 +29,13 @@ def keep_written_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate group, and repeated rows once."""
-    copies = near_duplicate_groups(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    copies = stored(near_duplicate_groups(docs).filter(~F.col("kept")).select("doc_id").distinct(), "copies")
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Texts are compared only where an id occurs again.
+    again = stored(docs.groupBy(F.col("doc_id").alias("id")).count().filter("count > 1").select("id"), "repeated_ids")
+    same_id = F.col("doc_id").eqNullSafe(F.col("id"))
+    return (kept.join(again, same_id, "left_anti")
+            .unionByName(kept.join(again, same_id, "left_semi").dropDuplicates(["doc_id", "text"])))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

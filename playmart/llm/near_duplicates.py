@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm import textblocks
 from playmart.llm.components import connected_components
+from playmart.llm.storage import stored
 from playmart.session import ensure_checkpoint_dir
 from playmart.sources.tables import read_table
 
@@ -176,9 +177,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # The smallest class is the centre of every bucket it is in, so a group meets few centres.
     buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.min("rep").alias("centre")).filter("n > 1")
     shared = members.join(buckets, "band").checkpoint()
+    # Only texts that can have a partner travel.  The ids are stored so that Spark knows their size when it plans the join.
+    candidates = stored(shared.select(F.col("rep").alias("doc_id")).distinct(), "candidates")
+    texts = docs.join(candidates, "doc_id", "left_semi").select("doc_id", "text")
     pairs = (shared.filter("rep != centre").select(F.col("centre").alias("a"), F.col("rep").alias("b")).distinct())
-    links = _confirm(_with_agreeing_minima(pairs, minima), docs).checkpoint()
-    links = links.unionByName(_links_across(_labelled(shared, connected_components(links)), minima, docs)).checkpoint()
+    links = _confirm(_with_agreeing_minima(pairs, minima), texts).checkpoint()
+    links = links.unionByName(_links_across(_labelled(shared, connected_components(links)), minima, texts)).checkpoint()
     found = connected_components(links).select(F.col("node").alias("rep"), F.col("component").alias("found"))
     of_class = (classes.select("set_a", "set_b", "n_shingles", F.col("c.doc_id").alias("rep")).join(found, "rep", "left")
                 .select("set_a", "set_b", "n_shingles", F.coalesce("found", "rep").alias("component")))
@@ -200,7 +204,7 @@ def _labelled(shared: DataFrame, found: DataFrame) -> DataFrame:
             .select("band", "rep", "n", F.coalesce("component", "rep").alias("component")))
 
 
-def _links_across(labelled: DataFrame, minima: DataFrame, docs: DataFrame) -> DataFrame:
+def _links_across(labelled: DataFrame, minima: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between components that share a bucket."""
     sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("size"), F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("set"))
     # Buckets with the same classes are compared once.
@@ -208,7 +212,7 @@ def _links_across(labelled: DataFrame, minima: DataFrame, docs: DataFrame) -> Da
                                               F.max(F.struct("size", "component")).alias("largest"))
                     .filter("components > 1").groupBy("set")
                     .agg(F.min(F.struct("band", F.col("largest.component").alias("largest"))).alias("b")).select("b.*"))
-    rows = labelled.join(open_buckets, "band").join(minima, "rep").join(docs.toDF("rep", "text"), "rep").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
+    rows = labelled.join(open_buckets, "band").join(minima, "rep").join(texts.toDF("rep", "text"), "rep").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     held = rows.select("band", "rep", "minima", "text", "component", F.lit(False).alias("asks"), block.alias("asked"),
