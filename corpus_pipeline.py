@@ -33,7 +33,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
     # Texts are compared only where an id occurs again.
     again = stored(docs.groupBy(F.col("doc_id").alias("id")).count().filter("count > 1").select("id"), "repeated_ids")
-    same_id = F.col("doc_id").eqNullSafe(F.col("id"))
+    same_id = kept["doc_id"].eqNullSafe(again["id"])
     return (kept.join(again, same_id, "left_anti")
             .unionByName(kept.join(again, same_id, "left_semi").dropDuplicates(["doc_id", "text"])))
 
