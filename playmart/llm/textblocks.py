@@ -1,6 +1,6 @@
 """Vectorized access to the words of Arrow text columns.
 
-Operators that look at every word of a corpus work on blocks of a few MB of
+Operators that look at every word of a corpus work on blocks of half a MB of
 UTF-8 bytes, so a task's memory does not depend on the size of its partition.
 Words are found and hashed with NumPy over the block's bytes; the hash of a
 word depends on its bytes only.
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Text bytes that are worked on at once; a longer single text makes a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 # Words longer than this are hashed one at a time.
 LONG_WORD = 64
 
@@ -35,7 +35,11 @@ LOWER = np.array([i + 32 if 65 <= i <= 90 else i for i in range(256)], dtype=np.
 
 
 def slices(batch: pa.RecordBatch, text: str, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds at most ``block_bytes`` of text, or one row."""
+    """Cut a batch so that each part holds at most ``block_bytes`` of text, or one row.
+
+    After the last part, freed memory goes back to the system: Python workers stay
+    beside their executor when a stage is over, and would keep it.
+    """
     if not batch.num_rows:
         return
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -44,6 +48,7 @@ def slices(batch: pa.RecordBatch, text: str, block_bytes: int = BLOCK_BYTES) ->
         stop = max(start + 1, int(np.searchsorted(ends, before + block_bytes, side="right")))
         yield batch.slice(start, stop - start)
         start, before = stop, int(ends[stop - 1])
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from playmart.llm import textblocks
 
 # Words remembered by a task; the memory is emptied when it is full, which only costs time.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 PUNCTUATION = np.zeros(256, dtype=bool)
 PUNCTUATION[[ord(c) for c in ".,;:!?"]] = True
 ASCII_LETTER = np.array([i < 128 and chr(i).isalpha() for i in range(256)])
