@@ -2,8 +2,9 @@
 
 Jobs that cut lineage or keep streaming state need a folder that every
 executor can reach.  On a cluster that is the folder named by
-``spark.checkpoint.dir``; this module reads it from the session and only
-creates a local one when none is set (single-machine runs and tests).
+``spark.checkpoint.dir``; this module reads it from the session.  Where none is
+set, a cluster uses a folder beside its warehouse tables, and a single machine a
+temporary one.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only if unset."""
+    """Return the session's checkpoint folder, choosing one only if unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -51,11 +52,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not configured:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="playmart-ckpt-")
+        configured = default_checkpoint_dir(sc.master, spark.conf.get("spark.sql.warehouse.dir"))
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def default_checkpoint_dir(master: str, warehouse: str) -> str:
+    """A new folder that the driver and all executors of ``master`` can reach."""
+    if master == "local" or master.startswith("local["):
+        return tempfile.mkdtemp(prefix="playmart-ckpt-")
+    return f"{warehouse.rstrip('/')}/_checkpoints/{uuid.uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
