@@ -5,6 +5,10 @@ in one leaf of each tree.  A query walks all trees through one priority queue:
 the branch whose dividing plane is passed by the smallest margin is opened next,
 whichever tree it is in.  The vectors of the opened leaves are ranked by their
 exact cosine.
+
+How many leaves a query opens is measured on the table itself: the true
+neighbours of some of the queries are found among all vectors, and as many leaves
+are opened as it takes to reach LEAST_RECALL of them.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +32,11 @@ SAMPLE_ROWS = 20_000
 # Vectors in a leaf, of which at least SAMPLE_LEAF are in the sample; a larger leaf is ranked in blocks.
 LEAF_ROWS = 1024
 SAMPLE_LEAF = 8
-# Leaves that a query opens in all trees together.
+# Leaves that a query opens in all trees together, at least.
 OPENED_LEAVES = 48
+# Share of the true neighbours to find, and queries it is measured on (about).  The sample errs by about 0.01, so 0.9 is kept.
+LEAST_RECALL = 0.93
+MEASURED_QUERIES = 256
 
 
 @dataclass(frozen=True)
@@ -92,21 +100,34 @@ def fit_forest(vectors: np.ndarray, rows: int, trees: int = TREES, leaf_rows: in
     return [_fit_tree(vectors, in_sample, np.random.default_rng(seed)) for seed in range(trees)]
 
 
-def search_leaves(forest: list[Tree], vector: np.ndarray, opened: int = OPENED_LEAVES) -> list[tuple[int, int]]:
-    """The (tree, leaf) pairs nearest to a vector, found through one queue for all trees."""
+def leaves_in_order(forest: list[Tree], vector: np.ndarray) -> Iterator[tuple[int, int]]:
+    """All (tree, leaf) pairs, nearest to a vector first, found through one queue for all trees."""
     margins = [tree.normals @ vector - tree.offsets for tree in forest]
     queue = [(-np.inf, number, 0) for number in range(len(forest))]
-    found: list[tuple[int, int]] = []
-    while queue and len(found) < opened:
+    while queue:
         passed, number, node = heapq.heappop(queue)
         if node < 0:
-            found.append((number, -1 - node))
+            yield number, -1 - node
             continue
         margin = margins[number][node]
         near, far = forest[number].children[node][[int(margin > 0), int(margin <= 0)]].tolist()
         heapq.heappush(queue, (passed, number, near))
         heapq.heappush(queue, (max(passed, abs(float(margin))), number, far))
-    return found
+
+
+def leaves_to_open(forest: list[Tree], queries: np.ndarray, owners: np.ndarray, neighbors: np.ndarray, recall: float = LEAST_RECALL) -> int:
+    """The fewest leaves in which queries find this share of their true neighbours; ``owners`` has the query of each neighbour."""
+    filed = np.stack([tree.leaves(neighbors) for tree in forest], axis=1)
+    needed = []
+    for number, query in enumerate(queries):
+        missing = filed[owners == number]
+        for opened, (tree, leaf) in enumerate(leaves_in_order(forest, query), 1):
+            if not len(missing):
+                break
+            found = missing[:, tree] == leaf
+            needed += [opened] * int(found.sum())
+            missing = missing[~found]
+    return max(OPENED_LEAVES, sorted(needed)[int(np.ceil(recall * len(needed))) - 1]) if needed else OPENED_LEAVES
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -127,6 +148,31 @@ def usable(vector: str | Column) -> Column:
                       & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _true_neighbors(filed: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` nearest of all vectors to each of a few queries, without itself: the query's number and the vector."""
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, near = np.zeros((len(queries), 0), np.float32), np.zeros((len(queries), 0, queries.shape[1]), np.float32)
+        for batch in batches:
+            if batch.num_rows:
+                unit = _unit(_matrix(batch["embedding"]))
+                new = queries @ unit.T
+                new[ids[:, None] == batch["class_id"].to_numpy()] = -np.inf
+                top = np.argpartition(-new, min(k, len(unit)) - 1, axis=1)[:, :k]
+                scores = np.concatenate([scores, np.take_along_axis(new, top, 1)], axis=1)
+                order = np.argsort(-scores, axis=1)[:, :k]
+                near = np.take_along_axis(np.concatenate([near, unit[top]], axis=1), order[:, :, None], 1)
+                scores = np.take_along_axis(scores, order, 1)
+        query, at = np.nonzero(np.isfinite(scores))
+        yield pa.RecordBatch.from_arrays([pa.array(query, pa.int32()), pa.array(scores[query, at]), pa.array(list(near[query, at]), pa.list_(pa.float32()))],
+                                         ["query", "score", "embedding"])
+
+    top = Window.partitionBy("query").orderBy(F.desc("score"))
+    found = (filed.select("class_id", "embedding").mapInArrow(best, "query int, score float, embedding array<float>")
+             .withColumn("nth", F.row_number().over(top)).filter(F.col("nth") <= k).toArrow())
+    return found["query"].to_numpy(), _matrix(found["embedding"]).reshape(len(found), queries.shape[1])
+
+
 def nearest(vectors: DataFrame, asks: Column, k: int = 5, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The ``k`` nearest vectors by cosine for each row (vec_id, embedding) where ``asks`` holds.
 
@@ -146,12 +192,19 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 5, sample_rows: int = SAM
              .groupBy("embedding").agg(F.array_sort(F.collect_set("vec_id")).alias("ids"))
              .select(F.col("ids")[0].alias("class_id"), "embedding", "ids").checkpoint())
     asking = rows.filter("asks").select("vec_id", "embedding").distinct()
-    asked = (asking.select("embedding").distinct().join(filed, "embedding").select("class_id", "embedding"))
+    asked = asking.select("embedding").distinct().join(filed, "embedding").select("class_id", "embedding").checkpoint()
     count = filed.count()
     sample = bounded_sample(filed.select("class_id", "embedding"), "class_id", sample_rows).select("embedding").toArrow()
     width = common.n if common else 1
     points = _unit(_matrix(sample["embedding"])) if len(sample) else np.zeros((0, width), np.float32)
-    forest = vectors.sparkSession.sparkContext.broadcast(fit_forest(points, count))
+    trees = fit_forest(points, count)
+    forest = vectors.sparkSession.sparkContext.broadcast(trees)
+    # Picked by another hash than the trees' sample, which would hold all of them.
+    measured = bounded_sample(asked.withColumn("pick", F.hash("class_id")), "pick", MEASURED_QUERIES).select("class_id", "embedding").toArrow()
+    opened = OPENED_LEAVES
+    if len(measured):
+        queries = _unit(_matrix(measured["embedding"]))
+        opened = leaves_to_open(trees, queries, *_true_neighbors(filed, measured["class_id"].to_numpy(), queries, k))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,7 +220,7 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 5, sample_rows: int = SAM
         for batch in batches:
             if batch.num_rows:
                 found = [(i, *leaf) for i, v in enumerate(_unit(_matrix(batch["embedding"])))
-                         for leaf in search_leaves(forest.value, v)]
+                         for leaf in islice(leaves_in_order(forest.value, v), opened)]
                 yield _in_leaves(batch, *np.array(found).T, True)
 
     schema = "tree int, leaf int, class_id long, embedding array<float>, asks boolean"
@@ -183,11 +236,11 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 5, sample_rows: int = SAM
     near = classes.join(filed.select("class_id", "ids"), "class_id").select("asked", "score", F.explode("ids").alias("vec_id"))
     top = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
     near = near.withColumn("nth", F.row_number().over(top)).filter(F.col("nth") <= k + 1)
-    queries = (asking.withColumnRenamed("vec_id", "query_id")
-               .join(filed.select("embedding", F.col("class_id").alias("asked")), "embedding").select("query_id", "asked"))
+    askers = (asking.withColumnRenamed("vec_id", "query_id")
+              .join(filed.select("embedding", F.col("class_id").alias("asked")), "embedding").select("query_id", "asked"))
     listed = near.groupBy("asked").agg(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("order"), "vec_id", "score"))).alias("near"))
     others = F.filter("near", lambda x: x.vec_id != F.col("query_id"))
-    return (queries.join(listed, "asked").select("query_id", F.posexplode(F.slice(others, 1, k)).alias("at", "hit"))
+    return (askers.join(listed, "asked").select("query_id", F.posexplode(F.slice(others, 1, k)).alias("at", "hit"))
             .select("query_id", (F.col("at") + 1).cast("int").alias("rank"), "hit.vec_id", "hit.score"))
 
 
