@@ -3,17 +3,19 @@
 Texts are reduced to templates: numbers, names and units become typed
 placeholders, everything else lower-case words.  Windows of eight template words
 are joined by their hashes with those of the benchmark.  What stood in the
-placeholders must then correspond: where the benchmark repeats a value, the
-document repeats one too.  So a question asked with other figures is found, while
+placeholders must then correspond within each occurrence: where the benchmark
+repeats a value, the document repeats one too.  So a question asked with other figures is found, while
 texts that only share a pattern are not.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ DIGIT = np.array([48 <= i <= 57 for i in range(256)])
 CAPITAL = np.array([65 <= i <= 90 for i in range(256)])
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
 
-WINDOWS = "id long, window long, at int, slots array<long>"
+WINDOWS = "window long, at int, slots array<long>"
 
 
 def _unit_hashes() -> np.ndarray:
@@ -70,8 +72,11 @@ def _templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return template[heads], np.add.reduceat(values, heads), np.searchsorted(heads, words)
 
 
-def _windows(ids: pa.Array, texts: pa.Array, widths: list[int], wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """Template windows of the given widths that are mostly words, and if ``wanted`` is given, are marked there."""
+def _windows(keys: pa.RecordBatch, texts: pa.Array, widths: list[int], wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Template windows of the given widths that are mostly words, and if ``wanted`` is given, are marked there.
+
+    Each has the keys of its text and its place there.
+    """
     template, values, words = _templates(texts)
     slot = template <= UNIT
     slots = np.concatenate([[0], np.cumsum(slot)])
@@ -93,9 +98,9 @@ def _windows(ids: pa.Array, texts: pa.Array, widths: list[int], wanted: np.ndarr
         offsets = np.concatenate([[0], np.cumsum(end - begin)])
         inner = np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], end - begin)
         yield pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(np.repeat(row, number)[keep])).cast(pa.int64()), pa.array(found.view(np.int64)),
+            [*keys.take(pa.array(np.repeat(row, number)[keep])).columns, pa.array(found.view(np.int64)),
              pa.array(within[keep], pa.int32()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(slot_values[inner]))],
-            ["id", "window", "at", "slots"])
+            [*keys.schema.names, "window", "at", "slots"])
 
 
 def _benchmark_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,10 +108,58 @@ def _benchmark_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         count = np.diff(_templates(batch["text"])[2])
         for width in range(1, WINDOW + 1):
             rows = pa.array((count == width) if width < WINDOW else count >= width)
-            for part in _windows(batch["item_id"].filter(rows), batch["text"].filter(rows), [width]):
+            for part in _windows(batch.select(["item_id"]).filter(rows), batch["text"].filter(rows), [width]):
                 yield part.append_column("width", pa.array(np.full(part.num_rows, width), pa.int32()))
 
 
+def _corresponding(hits: list[dict], values: dict[int, int]) -> dict[int, int] | None:
+    """The document's value for each of the item's, added to ``values``; None if one has two."""
+    values = dict(values)
+    for hit in hits:
+        for slot, given in zip(hit["slots"], hit["given"]):
+            if values.setdefault(slot, given) != given:
+                return None
+    return values
+
+
+def _repeated(hits: list[dict], length: int, needed: int) -> int:
+    """How many windows of an item of ``length`` words a text repeats with corresponding values, in its best occurrence.
+
+    Windows that would begin the item at the same word are one occurrence.  Words put
+    in or left out move the rest, so windows with a start less than an item away join
+    it if their values correspond.  An item in scattered parts counts if all values do.
+    """
+    starts: dict[int, list[dict]] = {}
+    for hit in hits:
+        starts.setdefault(hit["place"] - hit["at"], []).append(hit)
+    order, best = sorted(starts), 0
+    total = len({hit["at"] for hit in hits})
+    for start in sorted(starts, key=lambda s: (-len(starts[s]), s)):
+        values = _corresponding(starts[start], {})
+        if values is None:
+            continue
+        at = {hit["at"] for hit in starts[start]}
+        near = order[bisect_right(order, start - length):bisect_left(order, start + length)] if len(at) < total else []
+        for other in sorted(near, key=lambda s: abs(s - start)):
+            more = [hit for hit in starts[other] if hit["at"] not in at]
+            joined = _corresponding(more, values)
+            if joined is not None:
+                values = joined
+                at |= {hit["at"] for hit in more}
+        best = max(best, len(at))
+        if best == total:
+            break
+    return total if best < needed and _corresponding(hits, {}) is not None else best
+
+
+def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        matched = [_repeated(hits.as_py(), length, needed) for hits, length, needed in
+                   zip(batch["hits"], batch["length"].to_pylist(), batch["needed"].to_pylist())]
+        found = batch.select(["doc_id", "text_hash", "item_id", "windows", "needed"]).append_column("matched", pa.array(matched, pa.int64()))
+        yield found.filter(pc.greater_equal(found["matched"], found["needed"]))
+
+
 def benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document (doc_id, text) and a benchmark item (item_id, text) that it repeats.
 
@@ -116,8 +169,13 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     is one window.  Windows that are mostly placeholders do not count.  Null and
     empty texts match nothing, and repeated rows are reported once.
     """
-    items = (benchmark.select("item_id", "text").dropDuplicates().mapInArrow(_benchmark_windows, WINDOWS + ", width int")
-             .withColumnRenamed("id", "item_id").checkpoint())
+    return copied_texts(docs, benchmark).groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"), F.first("windows").alias("windows"))
+
+
+def copied_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """As ``benchmark_copies``, for each text of a doc_id: text_hash is its xxhash64."""
+    items = (benchmark.select(F.col("item_id").cast("long"), "text").dropDuplicates()
+             .mapInArrow(_benchmark_windows, f"item_id long, {WINDOWS}, width int").checkpoint())
     bit = F.shiftrightunsigned("window", 64 - FILTER_BITS)
     # At most 2 ** FILTER_BITS / 64 rows, whatever the size of the benchmark.
     marks = (items.select(F.shiftright(bit, 6).alias("part"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(window, {64 - FILTER_BITS}) & 63 as int))").alias("bit"))
@@ -131,20 +189,17 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         marked = wanted.value.astype(bool)
         for batch in batches:
             for part in textblocks.slices(batch, "text"):
-                yield from _windows(part["doc_id"], part["text"], widths, marked)
-
-    found = docs.select("doc_id", "text").mapInArrow(search, WINDOWS).select(
-        F.col("id").alias("doc_id"), "window", F.col("slots").alias("given"))
-    # A window counts once for an item and document, with each value that stands in its placeholders.
-    hits = found.distinct().join(items.select("item_id", "window", "at", "slots"), "window")
-    pairs = hits.groupBy("doc_id", "item_id").agg(
-        F.count_distinct("at").alias("matched"),
-        F.flatten(F.collect_set(F.when(F.size("slots") > 0, F.arrays_zip("slots", "given")))).alias("values"))
-    totals = items.groupBy("item_id").agg(F.count_distinct("at").alias("windows"))
-    pairs = pairs.join(totals, "item_id").filter((2 * F.col("matched") >= F.col("windows")) | (F.col("matched") >= ENOUGH_WINDOWS))
-    values = F.array_distinct("values")
-    corresponds = F.size(values) == F.size(F.array_distinct(F.transform(values, lambda v: v["slots"])))
-    return pairs.filter(corresponds).select("doc_id", "item_id", "matched", "windows")
+                yield from _windows(part.select(["doc_id", "text_hash"]), part["text"], widths, marked)
+
+    found = (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+             .mapInArrow(search, f"doc_id long, text_hash long, {WINDOWS}").distinct()
+             .select("doc_id", "text_hash", "window", F.col("at").alias("place"), F.col("slots").alias("given")))
+    hits = found.join(items.select("item_id", "window", "at", "slots"), "window")
+    pairs = hits.groupBy("doc_id", "text_hash", "item_id").agg(F.collect_list(F.struct("at", "place", "slots", "given")).alias("hits"))
+    totals = items.groupBy("item_id").agg(F.count_distinct("at").alias("windows"), F.max(F.col("at") + F.col("width")).alias("length"))
+    needed = F.least(F.ceil(F.col("windows") / 2), F.lit(ENOUGH_WINDOWS)).cast("int")
+    pairs = pairs.join(totals.withColumn("needed", needed), "item_id").filter(F.size(F.array_distinct("hits.at")) >= F.col("needed"))
+    return pairs.mapInArrow(_confirmed, "doc_id long, text_hash long, item_id long, windows long, needed int, matched long").drop("needed")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,6 +95,18 @@ def test_benchmark_copies_with_other_numbers(spark):
     assert sorted(r.doc_id for r in benchmark_copies(docs, benchmark).collect()) == [1, 2]
 
 
+def test_benchmark_copies_beside_the_same_question_with_other_numbers(spark):
+    item = "if a train with 12 cars leaves the old station and each of the 12 cars holds 40 people how many people are there"
+    other = item.replace("12", "7").replace("40", "95")
+    edited = item.replace("old station", "old railway station")
+    docs = spark.createDataFrame([
+        (1, f"{item}\n{other}"), (2, f"{other} {edited}"), (3, f"{item} {'more text ' * 50} and each of the 9 cars holds 3 people"),
+        (4, item.replace("12", "7", 1)),
+    ], "doc_id long, text string")
+    found = benchmark_copies(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == [1, 2, 3]
+
+
 def test_languages_of_texts_without_letters(spark):
     rows = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "der hund und die katze", "de"), (3, "12 !", "en"), (4, None, None)],
                                  "doc_id long, text string, lang string")
