@@ -34,6 +34,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("head template noscript iframe object svg select button "
                    "script style title textarea".split())
 PLAIN = frozenset("script style title textarea".split())
+# Elements that can stand in a head; anything else ends one whose end tag is left out.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 # Elements that do not end a block of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
@@ -78,6 +80,8 @@ def parse(html: str) -> Page:
     hidden = 0
 
     def text(until: int) -> None:
+        if elements[open_elements[-1]].tag == "head" and html[place:until].strip():
+            close(1)
         if until > place and not hidden:
             page.runs.append((open_elements[-1], block, html[place:until]))
 
@@ -101,6 +105,10 @@ def parse(html: str) -> Page:
         text(found.start())
         place = found.end()
         tag = (found[2] or "").lower()
+        if tag == "body" and not found[1]:
+            close_to("head", frozenset(("template",)))
+        elif tag and not found[1] and tag not in IN_HEAD and elements[open_elements[-1]].tag == "head":
+            close(1)
         if tag == "br":
             page.runs.append((open_elements[-1], block, " "))
         elif tag and tag not in INLINE:

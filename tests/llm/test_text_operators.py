@@ -122,6 +122,14 @@ def test_main_text_of_a_page():
     assert main_text(None, default_model()) == main_text("", default_model()) == ""
 
 
+def test_main_text_after_a_head_without_end_tag():
+    article = "<article><h1>A title</h1><p>" + "One two three four. " * 20 + "</p></article>"
+    whole = main_text(f"<html><head><title>x</title></head><body>{article}</body></html>", default_model())
+    assert whole.startswith("A title")
+    for start in ("<head><title>x</title><body>", "<head><meta charset=utf-8><title>x</title>"):
+        assert main_text(start + article, default_model()) == whole
+
+
 def test_pattern_spans_of_made_up_data():
     text = "mail a.b@c-d.example.org, 10.0.0.255 and 10.0.0.256, card 4111 1111 1111 1111, +1 (555) 010-9999."
     assert [(k, text[a:b]) for k, a, b in pattern_spans(text)] == [
