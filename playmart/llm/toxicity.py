@@ -27,9 +27,9 @@ from playmart.llm.sampling import bounded_sample
 from playmart.llm.storage import stored
 from playmart.sources.tables import read_table
 
-# Labelled documents to learn from, at most (about), and the largest text among them in bytes.
+# Labelled documents to learn from, at most (about), and the bytes of all their texts.  Long texts are as likely to be picked as short ones.
 TRAINING_ROWS = 10_000
-TRAINING_TEXT_BYTES = 20_000
+TRAINING_BYTES = 200_000_000
 # Toxic documents that must share a sign, and its surplus there in standard deviations.
 LEAST_DOCUMENTS = 5
 LEAST_SURPLUS = 5.0
@@ -125,12 +125,15 @@ def _fit(doc: np.ndarray, sentence: np.ndarray, sign: np.ndarray, sentences: np.
 def learn_toxicity(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from rows (doc_id, text, toxic); rows with a null text or label are ignored.
 
-    Without toxic examples nothing is learned and every text gets a low score.
+    Without toxic examples nothing is learned and every text gets the score 0.
     """
     usable = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).filter(
-        f"toxic is not null and octet_length(text) <= {TRAINING_TEXT_BYTES}")
-    sample = stored(bounded_sample(usable, "doc_id", training_rows), "toxicity")
+        "toxic is not null and text is not null")
+    mean_bytes = usable.agg(F.avg(F.octet_length("text"))).first()[0] or 1
+    sample = stored(bounded_sample(usable, "doc_id", min(training_rows, int(TRAINING_BYTES / max(mean_bytes, 1)) + 1)), "toxicity")
     rows, bad_rows = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not bad_rows:
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
     share = bad_rows / max(rows, 1)
     surplus = (F.col("bad") - share * F.col("seen")) / F.sqrt(F.col("seen") * max(share * (1 - share), 1e-9))
     signs = (sample.mapInArrow(_sign_counts, "sign long, seen long, bad long")

@@ -16,6 +16,7 @@ from playmart.llm.page_text import default_model, main_text
 from playmart.llm.personal_data import pattern_spans
 from playmart.llm.sharding import shard_by_bytes
 from playmart.llm.token_files import read_documents, write_token_files
+from playmart.llm.toxicity import learn_toxicity
 from playmart.llm.word_tokens import WordEncoder
 from playmart.session import scratch_path
 
@@ -130,6 +131,16 @@ def test_main_text_after_a_head_without_end_tag():
         assert main_text(start + article, default_model()) == whole
 
 
+def test_toxicity_learned_from_long_texts(spark):
+    # Made-up texts of more than 20,000 bytes; one invented word stands for an insult.
+    plain = "A quiet day went by in the town. " * 700
+    rows = [(i, plain + ("You are a grumblewort. " if i % 2 else "") + plain, i % 2) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = learn_toxicity(docs).score(pa.array([rows[1][1], rows[0][1], "You grumblewort."]))
+    assert scores[0] >= 0.7 and scores[1] < 0.5 and scores[2] >= 0.7
+    assert learn_toxicity(docs.limit(0)).score(pa.array([plain, "", None])).tolist() == [0, 0, 0]
+
+
 def test_pattern_spans_of_made_up_data():
     text = "mail a.b@c-d.example.org, 10.0.0.255 and 10.0.0.256, card 4111 1111 1111 1111, +1 (555) 010-9999."
     assert [(k, text[a:b]) for k, a, b in pattern_spans(text)] == [
