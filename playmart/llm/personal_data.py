@@ -7,8 +7,8 @@ reads overlapping windows.  Each character takes its tag from the window in whos
 middle part it lies, and spans are then put together over the whole text and
 reconciled with the patterns' spans, which always stay.
 
-Every kind of personal data here contains a digit or an @ sign, so windows are
-laid around those only, wherever they are in the text.
+Every kind of personal data here contains a digit, an @ sign or "at" in brackets,
+so windows are laid around those only, wherever they are in the text.
 """
 
 from __future__ import annotations
@@ -46,6 +46,15 @@ TRIGGER = np.zeros(256, dtype=bool)
 TRIGGER[[*range(48, 58), 64]] = True
 
 
+def _triggers(codes: np.ndarray) -> np.ndarray:
+    """Where personal data can be: at digits, @ signs, and the brackets that open (at) or [at]."""
+    found = TRIGGER[codes]
+    opening = np.flatnonzero((codes[:-3] == ord("(")) | (codes[:-3] == ord("[")))
+    closing = codes[opening + 3]
+    found[opening[(codes[opening + 1] == ord("a")) & (codes[opening + 2] == ord("t")) & ((closing == ord(")")) | (closing == ord("]")))]] = True
+    return found
+
+
 def _luhn(digits: str) -> bool:
     """The check sum of payment card numbers."""
     doubled = (sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -131,7 +140,7 @@ def _tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     for number, text in enumerate(texts):
         codes = _symbols(text)
         symbols.append(codes)
-        near = np.unique(np.flatnonzero(TRIGGER[codes]) // STEP)
+        near = np.unique(np.flatnonzero(_triggers(codes)) // STEP)
         near = np.unique(np.concatenate([near - 1, near, near + 1]))
         near = near[(near >= 0) & (near * STEP < len(codes))]
         side = (WINDOW - STEP) // 2
@@ -184,7 +193,7 @@ def find_spans(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[
 def _found(column: pa.Array, tagger: Tagger) -> tuple[list[int], list[str], list[tuple[list[Span], list[Span]]]]:
     """Rows that can hold personal data, their texts and spans."""
     data, bounds = textblocks.text_bytes(column)
-    rows = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(TRIGGER[data])])[bounds])).tolist()
+    rows = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(_triggers(data))])[bounds])).tolist()
     texts = [column[i].as_py() for i in rows]
     return rows, texts, find_spans(texts, tagger)
 

@@ -13,7 +13,7 @@ from playmart.llm.language import identify_language, learn_profiles
 from playmart.llm.near_duplicates import near_duplicate_groups
 from playmart.llm.packing import hilbert_keys, pack_documents
 from playmart.llm.page_text import default_model, main_text
-from playmart.llm.personal_data import pattern_spans
+from playmart.llm.personal_data import _replaced, default_tagger, find_spans, pattern_spans
 from playmart.llm.sharding import shard_by_bytes
 from playmart.llm.token_files import read_documents, write_token_files
 from playmart.llm.toxicity import learn_toxicity
@@ -131,6 +131,14 @@ def test_main_text_after_a_head_without_end_tag():
         assert main_text(start + article, default_model()) == whole
 
 
+def test_bracketed_address_in_a_text_without_digits():
+    # The address is made up for this test.
+    text = "The choir meets in the old hall. Please contact maria.keller(at)example.org for details about the next concert. " + "All are welcome. " * 9
+    [(_, spans)] = find_spans([text], default_tagger())
+    assert [(k, text[a:b]) for k, a, b in spans] == [("email", "maria.keller(at)example.org")]
+    assert _replaced(pa.array([text, "clean"]), default_tagger()).to_pylist() == [text.replace("maria.keller(at)example.org", "<EMAIL>"), "clean"]
+
+
 def test_toxicity_learned_from_long_texts(spark):
     # Made-up texts of more than 20,000 bytes; one invented word stands for an insult.
     plain = "A quiet day went by in the town. " * 700
