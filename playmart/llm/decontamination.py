@@ -1,7 +1,8 @@
 """Documents that repeat benchmark passages, also with other numbers and names.
 
 Texts are reduced to templates: numbers, names and units become typed
-placeholders, everything else lower-case words.  Windows of eight template words
+placeholders, everything else lower-case words.  A name is a word in capitals that
+the texts hardly ever write in lower case, wherever it stands.  Windows of eight template words
 are joined by their hashes with those of the benchmark.  What stood in the
 placeholders must then correspond within each occurrence: where the benchmark
 repeats a value, the document repeats one too.  So a question asked with other figures is found, while
@@ -28,14 +29,15 @@ ENOUGH_WINDOWS = 6
 # Bits of the table that rules out most document windows before the join; its size never changes.
 FILTER_BITS = 22
 
+# A word is no name if at least this share of its occurrences begin in lower case.
+LOWER_CASE_SHARE = 0.1
+
 # Units of measure; they are placeholders only after a number.
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams pound pounds ounce ounces ton tons ml l liter liters "
          "litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months year years percent "
          "dollar dollars euro euros cent cents degree degrees watt watts volt volts mph kmh").split()
 
 SEPARATOR = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
-SENTENCE_END = np.zeros(256, dtype=bool)
-SENTENCE_END[[ord(c) for c in ".!?:\n"]] = True
 DIGIT = np.array([48 <= i <= 57 for i in range(256)])
 CAPITAL = np.array([65 <= i <= 90 for i in range(256)])
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
@@ -48,20 +50,63 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(textblocks.hash_spans(data, bounds[:-1], bounds[1:]))
 
 
-def _templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template words and the values behind them, with each text's bounds; runs of one placeholder are one word."""
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes, where words start, each text's bounds among them, their hashes in lower case and which begin with a capital."""
     data, bounds = textblocks.text_bytes(texts)
     starts, ends, words = textblocks.word_spans(data, bounds, SEPARATOR)
+    if not len(starts):
+        return data, starts, words, np.zeros(0, np.uint64), np.zeros(0, bool)
+    # Latin letters with accents: their second byte is 32 higher in lower case.
+    accented = np.zeros(len(data), bool)
+    accented[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] < 0x9F) & (data[1:] != 0x97)
+    lower = np.where(accented, data + np.uint8(32) * accented, textblocks.LOWER[data])
+    capital = CAPITAL[data[starts]] | accented[np.minimum(starts + 1, len(data) - 1)] & (data[starts] == 0xC3)
+    return data, starts, words, textblocks.hash_spans(lower, starts, ends), capital
+
+
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(_words(batch["text"])[3]).view(np.int64))], ["word"])
+
+
+def _common_words(docs: DataFrame, benchmark: DataFrame) -> np.ndarray:
+    """Hashes of the benchmark's words that are no names, counted over all texts.
+
+    Only these are needed: other words in capitals can match nothing but a name.
+    """
+    known = np.sort(benchmark.select("text").mapInArrow(_distinct_words, "word long").distinct().toArrow()["word"].to_numpy().view(np.uint64))
+    if not len(known):
+        return known
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        seen, lower = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
+        for batch in batches:
+            for part in textblocks.slices(batch, "text"):
+                _, _, _, values, capital = _words(part["text"])
+                at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+                hit = known[at] == values
+                seen += np.bincount(at[hit], minlength=len(known))
+                lower += np.bincount(at[hit & ~capital], minlength=len(known))
+        rows = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(known[rows].view(np.int64)), pa.array(seen[rows]), pa.array(lower[rows])], ["word", "seen", "lower"])
+
+    counts = docs.select("text").unionByName(benchmark.select("text")).mapInArrow(count, "word long, seen long, lower long")
+    common = counts.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("lower").alias("lower")).filter(F.col("lower") >= LOWER_CASE_SHARE * F.col("seen"))
+    return np.sort(common.select("word").toArrow()["word"].to_numpy().view(np.uint64))
+
+
+def _templates(texts: pa.Array, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Template words and the values behind them, with each text's bounds; runs of one placeholder are one word."""
+    data, starts, words, values, capital = _words(texts)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64), words
-    values = textblocks.hash_spans(textblocks.LOWER[data], starts, ends)
     first = np.zeros(len(starts), bool)
     first[words[:-1][np.diff(words) > 0]] = True
-    closed = np.concatenate([[0], np.cumsum(SENTENCE_END[data])])
-    opens = first.copy()
-    opens[1:] |= closed[starts[1:]] > closed[ends[:-1]]
     number = DIGIT[data[starts]]
-    name = ~opens & (CAPITAL[data[starts]] | ((data[starts] == 0xC3) & (data[np.minimum(starts + 1, len(data) - 1)] < 0x9F)))
+    name = capital.copy()
+    name[capital] = ~np.isin(values[capital], common)
     unit = np.zeros(len(starts), bool)
     unit[1:] = number[:-1] & ~first[1:] & np.isin(values[1:], _unit_hashes())
     kind = np.select([number, unit, name], [NUMBER, UNIT, NAME], np.uint64(0))
@@ -72,12 +117,13 @@ def _templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return template[heads], np.add.reduceat(values, heads), np.searchsorted(heads, words)
 
 
-def _windows(keys: pa.RecordBatch, texts: pa.Array, widths: list[int], wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+def _windows(keys: pa.RecordBatch, texts: pa.Array, common: np.ndarray, widths: list[int],
+             wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     """Template windows of the given widths that are mostly words, and if ``wanted`` is given, are marked there.
 
     Each has the keys of its text and its place there.
     """
-    template, values, words = _templates(texts)
+    template, values, words = _templates(texts, common)
     slot = template <= UNIT
     slots = np.concatenate([[0], np.cumsum(slot)])
     slot_values = values[slot].view(np.int64)
@@ -103,12 +149,12 @@ def _windows(keys: pa.RecordBatch, texts: pa.Array, widths: list[int], wanted: n
             [*keys.schema.names, "window", "at", "slots"])
 
 
-def _benchmark_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _benchmark_windows(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        count = np.diff(_templates(batch["text"])[2])
+        count = np.diff(_templates(batch["text"], common)[2])
         for width in range(1, WINDOW + 1):
             rows = pa.array((count == width) if width < WINDOW else count >= width)
-            for part in _windows(batch.select(["item_id"]).filter(rows), batch["text"].filter(rows), [width]):
+            for part in _windows(batch.select(["item_id"]).filter(rows), batch["text"].filter(rows), common, [width]):
                 yield part.append_column("width", pa.array(np.full(part.num_rows, width), pa.int32()))
 
 
@@ -174,8 +220,9 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def copied_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """As ``benchmark_copies``, for each text of a doc_id: text_hash is its xxhash64."""
+    common = docs.sparkSession.sparkContext.broadcast(_common_words(docs, benchmark))
     items = (benchmark.select(F.col("item_id").cast("long"), "text").dropDuplicates()
-             .mapInArrow(_benchmark_windows, f"item_id long, {WINDOWS}, width int").checkpoint())
+             .mapInArrow(lambda batches: _benchmark_windows(batches, common.value), f"item_id long, {WINDOWS}, width int").checkpoint())
     bit = F.shiftrightunsigned("window", 64 - FILTER_BITS)
     # At most 2 ** FILTER_BITS / 64 rows, whatever the size of the benchmark.
     marks = (items.select(F.shiftright(bit, 6).alias("part"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(window, {64 - FILTER_BITS}) & 63 as int))").alias("bit"))
@@ -189,7 +236,7 @@ def copied_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         marked = wanted.value.astype(bool)
         for batch in batches:
             for part in textblocks.slices(batch, "text"):
-                yield from _windows(part.select(["doc_id", "text_hash"]), part["text"], widths, marked)
+                yield from _windows(part.select(["doc_id", "text_hash"]), part["text"], common.value, widths, marked)
 
     found = (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
              .mapInArrow(search, f"doc_id long, text_hash long, {WINDOWS}").distinct()

@@ -108,6 +108,14 @@ def test_benchmark_copies_beside_the_same_question_with_other_numbers(spark):
     assert sorted(r.doc_id for r in found) == [1, 2, 3]
 
 
+def test_benchmark_copies_with_names_anywhere_in_a_sentence(spark):
+    benchmark = spark.createDataFrame([(1, "Tom has 3 apples. Anna has 5 apples. How many apples do they have?"), (2, "What is the capital of France?")],
+                                      "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Ben has 4 apples. Mia has 6 apples. How many apples do they have?"), (2, 'He asked, "What is the capital of France?"'),
+                                  (3, "Nobody knows how many there are or what they do.")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_copies(docs, benchmark).collect()) == [(1, 1), (2, 2)]
+
+
 def test_languages_of_texts_without_letters(spark):
     rows = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "der hund und die katze", "de"), (3, "12 !", "en"), (4, None, None)],
                                  "doc_id long, text string, lang string")
