@@ -7,6 +7,9 @@ are joined by their hashes with those of the benchmark.  What stood in the
 placeholders must then correspond within each occurrence: where the benchmark
 repeats a value, the document repeats one too.  So a question asked with other figures is found, while
 texts that only share a pattern are not.
+
+Items that are mostly numbers, names and units, such as sums, have no template to
+speak of.  Their exact words are searched, with the marks between them.
 """
 
 from __future__ import annotations
@@ -149,13 +152,44 @@ def _windows(keys: pa.RecordBatch, texts: pa.Array, common: np.ndarray, widths:
             [*keys.schema.names, "window", "at", "slots"])
 
 
+def _exact_windows(keys: pa.RecordBatch, texts: pa.Array, widths: list[int], wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """As ``_windows``, of the words themselves and the marks between them; no values are left open."""
+    data, starts, words, values, _ = _words(texts)
+    marks = np.flatnonzero(SEPARATOR[data] & ~textblocks.SPACE[data])
+    after = np.searchsorted(starts, marks, side="right") - 1
+    marks, after = marks[after >= 0], after[after >= 0]
+    nth = np.arange(len(after)) - np.searchsorted(after, after)
+    # Each word is followed by what stands between it and the next.
+    tokens = np.zeros(2 * len(values), np.uint64)
+    tokens[::2] = values
+    np.add.at(tokens, 2 * after + 1, textblocks.mix((data[marks] + 256 * nth + 1).astype(np.uint64) * textblocks.MIX_1))
+    count = np.diff(words)
+    for width in widths:
+        row = np.flatnonzero(count >= width)
+        number = count[row] - width + 1
+        within = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
+        hashes, bounds = textblocks.windows(tokens, 2 * words, 2 * width - 1)
+        found = hashes[2 * within + np.repeat(bounds[row], number)] ^ np.uint64(WINDOW + width)
+        keep = wanted[found >> np.uint64(64 - FILTER_BITS)] if wanted is not None else np.ones(len(found), bool)
+        slots = pa.ListArray.from_arrays(pa.array(np.zeros(keep.sum() + 1), pa.int32()), pa.array([], pa.int64()))
+        yield pa.RecordBatch.from_arrays([*keys.take(pa.array(np.repeat(row, number)[keep])).columns, pa.array(found[keep].view(np.int64)),
+                                          pa.array(within[keep], pa.int32()), slots], [*keys.schema.names, "window", "at", "slots"])
+
+
 def _benchmark_windows(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        count = np.diff(_templates(batch["text"], common)[2])
-        for width in range(1, WINDOW + 1):
-            rows = pa.array((count == width) if width < WINDOW else count >= width)
-            for part in _windows(batch.select(["item_id"]).filter(rows), batch["text"].filter(rows), common, [width]):
-                yield part.append_column("width", pa.array(np.full(part.num_rows, width), pa.int32()))
+        left = np.ones(batch.num_rows, bool)
+        keys = pa.RecordBatch.from_arrays([batch["item_id"], pa.array(np.arange(batch.num_rows))], ["item_id", "row"])
+        for exact, count in ((False, np.diff(_templates(batch["text"], common)[2])), (True, np.diff(_words(batch["text"])[2]))):
+            # A single number or name is no passage.
+            for width in range(1 + exact, WINDOW + 1):
+                rows = pa.array(((count == width) if width < WINDOW else count >= width) & (left if exact else True))
+                some, texts = keys.filter(rows), batch["text"].filter(rows)
+                for part in _exact_windows(some, texts, [width]) if exact else _windows(some, texts, common, [width]):
+                    if not exact:
+                        left[part["row"].to_numpy()] = False
+                    part = part.append_column("width", pa.array(np.full(part.num_rows, width), pa.int32()))
+                    yield part.append_column("exact", pa.array(np.full(part.num_rows, exact))).drop_columns(["row"])
 
 
 def _corresponding(hits: list[dict], values: dict[int, int]) -> dict[int, int] | None:
@@ -212,7 +246,8 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A pair is returned if half of the item's windows, or ENOUGH_WINDOWS of them, are
     in the document and the placeholders correspond: doc_id, item_id, matched and
     windows (the item's number of them).  An item of fewer than eight template words
-    is one window.  Windows that are mostly placeholders do not count.  Null and
+    is one window.  Windows that are mostly placeholders do not count, but an item
+    that has no others is searched by its exact words, if it has two or more.  Null and
     empty texts match nothing, and repeated rows are reported once.
     """
     return copied_texts(docs, benchmark).groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"), F.first("windows").alias("windows"))
@@ -222,7 +257,7 @@ def copied_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """As ``benchmark_copies``, for each text of a doc_id: text_hash is its xxhash64."""
     common = docs.sparkSession.sparkContext.broadcast(_common_words(docs, benchmark))
     items = (benchmark.select(F.col("item_id").cast("long"), "text").dropDuplicates()
-             .mapInArrow(lambda batches: _benchmark_windows(batches, common.value), f"item_id long, {WINDOWS}, width int").checkpoint())
+             .mapInArrow(lambda batches: _benchmark_windows(batches, common.value), f"item_id long, {WINDOWS}, width int, exact boolean").checkpoint())
     bit = F.shiftrightunsigned("window", 64 - FILTER_BITS)
     # At most 2 ** FILTER_BITS / 64 rows, whatever the size of the benchmark.
     marks = (items.select(F.shiftright(bit, 6).alias("part"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(window, {64 - FILTER_BITS}) & 63 as int))").alias("bit"))
@@ -230,13 +265,17 @@ def copied_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     parts = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     parts[marks["part"].to_numpy()] = marks["bits"].to_numpy()
     wanted = docs.sparkSession.sparkContext.broadcast(np.unpackbits(parts.view(np.uint8), bitorder="little"))
-    widths = sorted(row.width for row in items.select("width").distinct().collect())
+    kinds = items.select("exact", "width").distinct().collect()
+    widths, exact_widths = (sorted(row.width for row in kinds if row.exact == exact) for exact in (False, True))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = wanted.value.astype(bool)
         for batch in batches:
             for part in textblocks.slices(batch, "text"):
-                yield from _windows(part.select(["doc_id", "text_hash"]), part["text"], common.value, widths, marked)
+                keys = part.select(["doc_id", "text_hash"])
+                yield from _windows(keys, part["text"], common.value, widths, marked)
+                if exact_widths:
+                    yield from _exact_windows(keys, part["text"], exact_widths, marked)
 
     found = (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
              .mapInArrow(search, f"doc_id long, text_hash long, {WINDOWS}").distinct()

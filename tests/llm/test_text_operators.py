@@ -116,6 +116,13 @@ def test_benchmark_copies_with_names_anywhere_in_a_sentence(spark):
     assert sorted((r.doc_id, r.item_id) for r in benchmark_copies(docs, benchmark).collect()) == [(1, 1), (2, 2)]
 
 
+def test_benchmark_copies_of_sums(spark):
+    benchmark = spark.createDataFrame([(1, "12 * 34 = ?"), (2, "3 m 5 cm + 2 m"), (3, "7"), (4, "1, 1, 2, 3, 5, 8, 13, 21, 34, 55")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Work out 12*34 = ? without help, then 3 m 5 cm + 2 m."), (2, "12 + 34 = ? and 7 and 34 * 12"),
+                                  (3, "It goes 1, 1, 2, 3, 5, 8, 13, 21, 34, 55 and on")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_copies(docs, benchmark).collect()) == [(1, 1), (1, 2), (3, 4)]
+
+
 def test_languages_of_texts_without_letters(spark):
     rows = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "der hund und die katze", "de"), (3, "12 !", "en"), (4, None, None)],
                                  "doc_id long, text string, lang string")
