@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.decontamination import benchmark_copies
+from playmart.llm.decontamination import copied_texts
 from playmart.llm.language import UNKNOWN, identify_language, learn_profiles
 from playmart.llm.near_duplicates import near_duplicate_groups
 from playmart.llm.packing import pack_documents
 from playmart.llm.personal_data import without_personal_data
 from playmart.llm.storage import stored
+from playmart.operators.ids import assign_dense_ids
 from playmart.sources.tables import read_table
 
 
@@ -27,12 +28,27 @@ def keep_written_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
     return docs.filter(F.coalesce(language, F.lit("")) != UNKNOWN)
 
 
+def _same_text(docs: DataFrame, texts: DataFrame) -> Column:
+    """Whether a document is one of ``texts`` (id, text_hash); an id can occur with several texts."""
+    return (docs["doc_id"] == texts["id"]) & (F.xxhash64(docs["text"]) == texts["text_hash"])
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate group, and repeated rows once."""
-    copies = stored(near_duplicate_groups(docs).filter(~F.col("kept")).select("doc_id").distinct(), "copies")
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    ids = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
     # Texts are compared only where an id occurs again.
-    again = stored(docs.groupBy(F.col("doc_id").alias("id")).count().filter("count > 1").select("id"), "repeated_ids")
+    again = stored(ids.groupBy("id").agg(F.count("*").alias("n"), F.min("text_hash").alias("low"), F.max("text_hash").alias("high"))
+                   .filter("n > 1"), "repeated_ids")
+    if again.filter("id is not null and low != high").isEmpty():
+        copies = stored(near_duplicate_groups(docs).filter(~F.col("kept")).select("doc_id").distinct(), "copies")
+        kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    else:
+        # Texts that share an id are documents of their own, so all are numbered in the order of their ids.
+        numbers = stored(assign_dense_ids(ids.filter("id is not null").distinct(), ["id", "text_hash"], "number"), "numbers")
+        numbered = docs.join(numbers, _same_text(docs, numbers)).select(F.col("number").alias("doc_id"), docs["text"])
+        copies = near_duplicate_groups(numbered).filter(~F.col("kept")).select(F.col("doc_id").alias("number")).distinct()
+        copies = stored(numbers.join(copies, "number", "left_semi"), "copies")
+        kept = docs.join(copies, _same_text(docs, copies), "left_anti")
     same_id = kept["doc_id"].eqNullSafe(again["id"])
     return (kept.join(again, same_id, "left_anti")
             .unionByName(kept.join(again, same_id, "left_semi").dropDuplicates(["doc_id", "text"])))
@@ -40,8 +56,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark passage.  A document without doc_id stays."""
-    copies = benchmark_copies(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    copies = copied_texts(docs, read_table(spark, data_dir, "benchmark"))
+    copies = stored(copies.select(F.col("doc_id").alias("id"), "text_hash").distinct(), "benchmark_copies")
+    return docs.join(copies, _same_text(docs, copies), "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
