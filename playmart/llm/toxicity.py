@@ -129,8 +129,12 @@ def learn_toxicity(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> T
     """
     usable = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).filter(
         "toxic is not null and text is not null")
-    mean_bytes = usable.agg(F.avg(F.octet_length("text"))).first()[0] or 1
-    sample = stored(bounded_sample(usable, "doc_id", min(training_rows, int(TRAINING_BYTES / max(mean_bytes, 1)) + 1)), "toxicity")
+    sample = bounded_sample(usable, "doc_id", training_rows)
+    # Measured on the sample, so that no other text has to travel.
+    picked, size = sample.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    if size > TRAINING_BYTES:
+        sample = bounded_sample(usable, "doc_id", max(1, picked * TRAINING_BYTES // size))
+    sample = stored(sample, "toxicity")
     rows, bad_rows = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not bad_rows:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
