@@ -118,22 +118,31 @@ def dim_users(events: DataFrame) -> DataFrame:
             .distinct())
 
 
+def distinct_songs(catalog: DataFrame) -> DataFrame:
+    """Distinct songs of the catalog, with their duration as staged."""
+    return (catalog.filter(F.col("song_id").isNotNull())
+            .select("song_id", "title", "artist_id", "year", "duration").distinct())
+
+
 def dim_songs(catalog: DataFrame, scale: int = 0) -> DataFrame:
     """Distinct songs of the whole catalog; duration rounded to ``scale`` digits after DISTINCT."""
-    return (catalog.filter(F.col("song_id").isNotNull())
-            .select("song_id", "title", "artist_id", "year", "duration")
-            .distinct()
+    return (distinct_songs(catalog)
             .withColumn("duration", F.col("duration").cast(f"decimal(18,{scale})")))
 
 
-def dim_artists(catalog: DataFrame, scale: int = 0) -> DataFrame:
-    """Distinct artist rows of the whole catalog; coordinates rounded after DISTINCT."""
+def distinct_artists(catalog: DataFrame) -> DataFrame:
+    """Distinct artist rows of the catalog, with their coordinates as staged."""
     return (catalog.filter(F.col("artist_id").isNotNull())
             .select("artist_id", F.col("artist_name").alias("name"),
                     F.col("artist_location").alias("location"),
                     F.col("artist_latitude").alias("latitude"),
                     F.col("artist_longitude").alias("longitude"))
-            .distinct()
+            .distinct())
+
+
+def dim_artists(catalog: DataFrame, scale: int = 0) -> DataFrame:
+    """Distinct artist rows of the whole catalog; coordinates rounded after DISTINCT."""
+    return (distinct_artists(catalog)
             .withColumn("latitude", F.col("latitude").cast(f"decimal(18,{scale})"))
             .withColumn("longitude", F.col("longitude").cast(f"decimal(18,{scale})")))
 

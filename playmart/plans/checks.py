@@ -171,9 +171,10 @@ def file_date(path: Column) -> Column:
 
 def late_event_report(lines: DataFrame) -> DataFrame:
     """Per raw log file: events with an integer ts, how many belong to an earlier day, how late."""
-    rule = json_load.FieldRule("ts", schemas.STAGING_EVENTS.schema["ts"].dataType, "$['ts']")
-    parsed = json_load.stage_records(lines, "line", [rule], required=["ts"], keep=["file_path"])
-    events = (parsed.filter(F.col("reason").isNull()).select("file_path", "ts")
+    # As text, ts is given only where it is one in the JSON, and then it is no number.
+    rules = [json_load.FieldRule(name, dt, "$['ts']") for name, dt in (("ts", T.LongType()), ("quoted", T.StringType()))]
+    parsed = json_load.stage_records(lines, "line", rules, required=["ts"], keep=["file_path"])
+    events = (parsed.filter(F.col("ts").isNotNull() & F.col("quoted").isNull()).select("file_path", "ts")
               .withColumn("file_date", file_date(F.col("file_path")))
               .withColumn("days_late", F.datediff("file_date", utc_date("ts"))))
     return events.groupBy("file_path", "file_date").agg(
@@ -183,6 +184,34 @@ def late_event_report(lines: DataFrame) -> DataFrame:
         .cast("int").alias("max_days_late"))
 
 
+def trace_log_files(lines: DataFrame, mapping: DataFrame | Sequence[str], song_files: DataFrame) -> DataFrame:
+    """Account for every raw log line on its way into the fact, per file.
+
+    Every line is blank, bad or staged; staged plays may match catalog rows of the song
+    files, and give one fact row for each.  Plays are counted by file, song and artist
+    before they meet the catalog, so no pair of play and song is ever made.
+    """
+    parsed = json_load.parse_log_lines(lines, mapping)
+    good = F.col("reason").isNull()
+    play = good & F.coalesce(F.col("page") == star.PLAY_PAGE, F.lit(False))
+    counted = parsed.groupBy("file_path", good.alias("good"), play.alias("play"), F.when(play, F.col("song")).alias("song"),
+                             F.when(play, F.col("artist")).alias("artist")).agg(F.count("*").alias("n"))
+    songs = json_load.staged_songs(json_load.parse_song_files(song_files))
+    matches = songs.groupBy(F.col("title").alias("song"), F.col("artist_name").alias("artist")).agg(F.count("*").alias("matches"))
+
+    def total(condition: Column, weight: Column = F.lit(1)) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n") * weight)), F.lit(0))
+
+    matched = F.col("play") & F.col("matches").isNotNull()
+    found = counted.join(matches, ["song", "artist"], "left").groupBy("file_path").agg(
+        total(~F.col("good")).alias("n_bad"), total(F.col("good")).alias("n_staged"), total(F.col("play")).alias("n_plays"),
+        total(matched).alias("n_matched"), total(matched, F.col("matches")).alias("n_fact_rows"))
+    files = lines.groupBy("file_path").agg(F.count("*").alias("n_lines"), F.count_if(json_load.is_blank("line")).alias("n_blank"))
+    return files.join(found, "file_path", "left").select(
+        "file_path", "n_lines", "n_blank",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_bad", "n_staged", "n_plays", "n_matched", "n_fact_rows")])
+
+
 # --- runners ----------------------------------------------------------------------------
 
 def run_check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,3 +243,7 @@ def run_catalog_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_event_report(tables.log_lines(spark, data_dir))
+
+
+def run_trace_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trace_log_files(tables.log_lines(spark, data_dir), tables.log_jsonpaths(spark, data_dir), tables.song_files(spark, data_dir))

@@ -89,11 +89,23 @@ RUN_ETL_SQL = (f"WITH listen_log AS ({LOAD_STAGING_EVENTS_SQL}), "
 _TS_ONLY = TableSpec("ts_only", T.StructType([T.StructField("ts", T.LongType())]), required=("ts",))
 
 LATE_EVENT_REPORT_SQL = f"""
-WITH p AS ({parsed_sql(_TS_ONLY, "log_lines", "line", "file_path")}),
+WITH p AS ({parsed_sql(_TS_ONLY, "log_lines", "line", "file_path, line")}),
 e AS (SELECT file_path,
              CAST(regexp_extract(file_path, '(\\d{{4}}-\\d{{2}}-\\d{{2}})[^/]*$', 1) AS DATE) AS file_date,
              DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS d
-      FROM p WHERE reason IS NULL)
+      FROM p WHERE reason IS NULL AND json_type(line, '$."ts"') <> 'VARCHAR')
 SELECT file_path, file_date, COUNT(*) AS n_events, COUNT(*) FILTER (WHERE d < file_date) AS n_late,
        CAST(COALESCE(MAX(CASE WHEN d < file_date THEN file_date - d END), 0) AS INTEGER) AS max_days_late
 FROM e GROUP BY file_path, file_date"""
+
+TRACE_LOG_FILES_SQL = f"""
+WITH p AS ({_LOG}), songs AS ({LOAD_STAGING_SONGS_SQL}),
+s AS (SELECT file_path, reason, COALESCE(page = 'NextSong', FALSE) AND reason IS NULL AS play,
+             CASE WHEN reason IS NULL AND page = 'NextSong'
+                  THEN (SELECT COUNT(*) FROM songs WHERE title = song AND artist_name = artist) ELSE 0 END AS n FROM p),
+f AS (SELECT file_path, COUNT(*) FILTER (reason IS NOT NULL) AS n_bad, COUNT(*) FILTER (reason IS NULL) AS n_staged,
+             COUNT(*) FILTER (play) AS n_plays, COUNT(*) FILTER (n > 0) AS n_matched, CAST(SUM(n) AS BIGINT) AS n_fact_rows
+      FROM s GROUP BY file_path)
+SELECT file_path, COUNT(*) AS n_lines, COUNT(*) FILTER (regexp_full_match(line, '\\s*')) AS n_blank, COALESCE(ANY_VALUE(n_bad), 0),
+       COALESCE(ANY_VALUE(n_staged), 0), COALESCE(ANY_VALUE(n_plays), 0), COALESCE(ANY_VALUE(n_matched), 0), COALESCE(ANY_VALUE(n_fact_rows), 0)
+FROM log_lines LEFT JOIN f USING (file_path) GROUP BY file_path"""

@@ -25,6 +25,9 @@ from playmart import schemas
 from playmart.operators.quality import require_not_null, require_width
 from playmart.schemas import TableSpec
 
+# Ending of the name under which a table's replacement is written.
+_REPLACEMENT = "replacement"
+
 
 class Warehouse:
     """Managed tables of one database, created at a location the caller picks."""
@@ -79,17 +82,50 @@ class Warehouse:
         self.create_tables(schemas.ALL_TABLES)
 
     # --- writes -------------------------------------------------------------
-    def prepare(self, spec: TableSpec, df: DataFrame) -> DataFrame:
+    def checked(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         """Rows in the table's column order and types, with its rules guarded."""
         typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                             for f in spec.schema.fields])
-        guarded = require_width(require_not_null(typed, spec.required, spec.name),
-                                spec.widths, spec.name)
-        if spec.sort_key and not spec.dist_key:
-            guarded = guarded.sortWithinPartitions(spec.sort_key)
-        return guarded
+        return require_width(require_not_null(typed, spec.required, spec.name),
+                             spec.widths, spec.name)
+
+    def prepare(self, spec: TableSpec, df: DataFrame) -> DataFrame:
+        """Checked rows, placed for the table's layout.
+
+        Rows of a bucket are brought together first, so a write makes a few files a bucket
+        and not one for each task and bucket; a bucket too large for a task is divided.
+        """
+        guarded = self.checked(spec, df)
+        if spec.dist_key and spec.sort_key:
+            bucket = F.pmod(F.hash(spec.dist_key), F.lit(self.buckets))
+            return guarded.withColumn("__bucket", bucket).hint("rebalance", "__bucket").drop("__bucket")
+        return guarded.sortWithinPartitions(spec.sort_key) if spec.sort_key else guarded
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows; never overwrites.  Fails, leaving the table unchanged, on a rule violation."""
-        spec = schemas.BY_NAME[name]
-        self.prepare(spec, df).write.insertInto(self.qualified(name), overwrite=False)
+        self._write(schemas.BY_NAME[name], self.qualified(name), df)
+
+    def _write(self, spec: TableSpec, table: str, df: DataFrame) -> None:
+        self.prepare(spec, df).write.insertInto(table, overwrite=False)
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Let the table hold exactly these rows, which may be read from it.
+
+        They are written to a table beside it, which then takes its name.  Whenever the run
+        stops, either the old or the new table is whole; ``finish_replacements`` tells which.
+        """
+        spec, beside = schemas.BY_NAME[name], self.qualified(f"{name}_{_REPLACEMENT}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {beside}")
+        self.spark.sql(f"CREATE TABLE {beside} ({spec.ddl()}) USING parquet{self.layout_clause(spec)}")
+        self._write(spec, beside, df)
+        self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        self.finish_replacements()
+
+    def finish_replacements(self) -> None:
+        """Complete replacements that were stopped after the old table was dropped, and discard those stopped before."""
+        for spec in schemas.ALL_TABLES:
+            beside = f"{spec.name}_{_REPLACEMENT}"
+            if self.exists(beside) and self.exists(spec.name):
+                self.spark.sql(f"DROP TABLE {self.qualified(beside)}")
+            elif self.exists(beside):
+                self.spark.sql(f"ALTER TABLE {self.qualified(beside)} RENAME TO {self.qualified(spec.name)}")
