@@ -4,7 +4,8 @@
   column, repeated primary keys;
 * catalog reports: plays that match no catalog row (with near misses), text
   that matches several rows, and ids whose rows disagree;
-* raw-log report: events filed in a later day's file than they belong to.
+* raw-log reports: events filed in a later day's file than they belong to, and what
+  became of every line on its way into the fact.
 
 Play texts are aggregated to one row per distinct (song, artist) before any
 join with the catalog, so the joins move distinct texts, not plays.
@@ -13,6 +14,7 @@ join with the catalog, so the joins move distinct texts, not plays.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession

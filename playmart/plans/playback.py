@@ -63,9 +63,11 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
     first, last = F.floor(F.col("ts") / MS_PER_DAY) + 1, F.floor((F.col("until") - 1) / MS_PER_DAY)
     # A day needs a moment of its own even if nothing starts or ends in it.
     midnights = F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
-    change = F.explode(F.concat(
-        F.array(F.struct(F.col("ts").alias("moment"), F.lit(1).alias("change")), F.struct(F.col("until"), F.lit(-1))),
-        F.transform(midnights, lambda day: F.struct((day * MS_PER_DAY).alias("moment"), F.lit(0).alias("change")))))
+
+    def at(moment: Column, change: int) -> Column:
+        return F.struct(moment.alias("moment"), F.lit(change).alias("change"))
+
+    change = F.explode(F.concat(F.array(at(F.col("ts"), 1), at(F.col("until"), -1)), F.transform(midnights, lambda day: at(day * MS_PER_DAY, 0))))
     moments = (runs.select(change.alias("at")).groupBy("at.moment").agg(F.sum("at.change").alias("change"))
                .withColumn("hour", _hour(F.col("moment"))))
     # One row an hour, so the single task of this window stays small.
