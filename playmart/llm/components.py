@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             break
         before = state
-        links = _small_star(_large_star(links)).checkpoint()
+        # Each step reads its links several times, so each is stored.
+        links = _small_star(_large_star(links).checkpoint()).checkpoint()
     return links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
@@ -41,3 +42,20 @@ def _small_star(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("a").agg(F.min("b").alias("m"))
     moved = links.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a != b")
     return moved.unionByName(smallest.withColumnRenamed("m", "b")).distinct()
+
+
+def joined_components(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Components (node, component) after more ``links`` (a, b) between nodes.
+
+    Only the links between different components are followed, each component being a
+    single node there, so few of them cost little however large the components are.
+    """
+    ends = links
+    for end in "ab":
+        of = found.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
+        ends = ends.join(of, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
+    between = connected_components(ends.select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))).toDF("component", "joined")
+    # Nodes that had no links before are components of their own.
+    alone = between.select(F.col("component").alias("node"), "component").join(found, "node", "left_anti")
+    return (found.unionByName(alone).join(between, "component", "left")
+            .select("node", F.coalesce("joined", "component").alias("component")))

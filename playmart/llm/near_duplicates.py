@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import textblocks
-from playmart.llm.components import connected_components
+from playmart.llm.components import connected_components, joined_components
 from playmart.llm.storage import stored
 from playmart.session import ensure_checkpoint_dir
 from playmart.sources.tables import read_table
@@ -170,10 +170,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     signed = docs.mapInArrow(_sign, SIGNED).checkpoint()
-    classes = (signed.filter("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles")
-               .agg(F.min_by(F.struct("doc_id", "minima", "bands"), "doc_id").alias("c")))
-    minima = classes.select(F.col("c.doc_id").alias("rep"), "c.minima")
-    members = classes.select(F.col("c.doc_id").alias("rep"), F.explode("c.bands").alias("band"))
+    classes = stored(signed.filter("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles")
+                     .agg(F.min_by(F.struct("doc_id", "minima", "bands"), "doc_id").alias("c"))
+                     .select("set_a", "set_b", "n_shingles", F.col("c.doc_id").alias("rep"), "c.minima", "c.bands"), "classes")
+    minima = classes.select("rep", "minima")
+    members = classes.select("rep", F.explode("bands").alias("band"))
     # The smallest class is the centre of every bucket it is in, so a group meets few centres.
     buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.min("rep").alias("centre")).filter("n > 1")
     shared = members.join(buckets, "band").checkpoint()
@@ -182,9 +183,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = docs.join(candidates, "doc_id", "left_semi").select("doc_id", "text")
     pairs = (shared.filter("rep != centre").select(F.col("centre").alias("a"), F.col("rep").alias("b")).distinct())
     links = _confirm(_with_agreeing_minima(pairs, minima), texts).checkpoint()
-    links = links.unionByName(_links_across(_labelled(shared, connected_components(links)), minima, texts)).checkpoint()
-    found = connected_components(links).select(F.col("node").alias("rep"), F.col("component").alias("found"))
-    of_class = (classes.select("set_a", "set_b", "n_shingles", F.col("c.doc_id").alias("rep")).join(found, "rep", "left")
+    found = connected_components(links).checkpoint()
+    across = _links_across(_labelled(shared, found), minima, texts).checkpoint()
+    found = joined_components(found, across).select(F.col("node").alias("rep"), F.col("component").alias("found"))
+    of_class = (classes.select("set_a", "set_b", "n_shingles", "rep").join(found, "rep", "left")
                 .select("set_a", "set_b", "n_shingles", F.coalesce("found", "rep").alias("component")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (signed.select("doc_id", "n_shingles", "set_a", "set_b")
