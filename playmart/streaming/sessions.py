@@ -1,107 +1,80 @@
 """Gap-based listening sessions maintained while the log streams in.
 
-Plays (exact repeats dropped within the lateness limit) are grouped by user
-and fed to a stateful function.  A user's state holds only the summaries
-(first play, last play, plays) of sessions that may still change: a play
-joins every session it is less than 30 minutes from, merging them, and a
-session closes once the watermark is 30 minutes past its last play, since no
-later-arriving row can then reach it.  Each call emits the user's closed
-sessions once and the current open ones; the stored view keeps every closed
-session plus the open sessions of each user's newest emission.
+Plays (exact repeats dropped within the lateness limit) are reduced to the sessions
+they form inside each user's hours, and these are merged with the stored sessions that
+can still change.  A play joins every session it is less than 30 minutes from.  A session
+is final once no row that may still arrive can reach it, so only the last days' sessions
+are read and written again by a batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from playmart.functions import epoch_ms_to_timestamp_ms
+from playmart.functions.columns import MS_PER_DAY, MS_PER_HOUR
 from playmart.operators import star
 from playmart.plans.activity import known_user
 from playmart.session import scratch_path
-from playmart.streaming.jobs import LATENESS, _read_or_empty, changelog_writer, log_stream, run_to_end
+from playmart.streaming.jobs import LATENESS, _read_or_empty, log_stream, run_to_end
 
 GAP_MS = 30 * 60 * 1000
+LATENESS_MS = 4 * MS_PER_DAY
+_SESSION = "user_id string, first_ts bigint, last_ts bigint, n_plays bigint"
+_STORED = f"{_SESSION}, batch_id bigint, part string"
+
+
+def merge_sessions(pieces: DataFrame, within: list[str]) -> DataFrame:
+    """Join pieces of sessions (first_ts, last_ts, n_plays) that lie less than 30 minutes apart, in each group."""
+    order = Window.partitionBy(*within).orderBy("first_ts", "last_ts")
+    reached = F.max("last_ts").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("first_ts") - reached < GAP_MS, 0).otherwise(1)
+    numbered = pieces.withColumn("starts", starts).withColumn("number", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*within, "number").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("n_plays").alias("n_plays")).drop("number")
+
 
-_OUTPUT = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("first_ts", T.LongType()),
-    T.StructField("last_ts", T.LongType()), T.StructField("n_plays", T.LongType()),
-    T.StructField("closed", T.BooleanType())])
-_STATE = T.StructType([
-    T.StructField("firsts", T.ArrayType(T.LongType())), T.StructField("lasts", T.ArrayType(T.LongType())),
-    T.StructField("counts", T.ArrayType(T.LongType()))])
-
-
-def add_play(sessions: list[tuple[int, int, int]], ts: int, gap: int = GAP_MS):
-    """Add one play to a user's session summaries, merging every session it reaches."""
-    first, last, count = ts, ts, 1
-    kept = []
-    for s_first, s_last, s_count in sessions:
-        if s_first - gap < ts < s_last + gap:
-            first, last, count = min(first, s_first), max(last, s_last), count + s_count
-        else:
-            kept.append((s_first, s_last, s_count))
-    kept.append((first, last, count))
-    return sorted(kept)
-
-
-def _update_sessions(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    user = key[0]
-    sessions = []
-    if state.exists:
-        firsts, lasts, counts = state.get
-        sessions = list(zip(firsts, lasts, counts))
-    watermark = state.getCurrentWatermarkMs()
-    if not state.hasTimedOut:
-        for pdf in batches:
-            for ts in sorted(int(t) for t in pdf["ts"]):
-                if ts >= watermark:
-                    sessions = add_play(sessions, ts)
-    closed = [s for s in sessions if s[1] + GAP_MS <= watermark]
-    still_open = [s for s in sessions if s[1] + GAP_MS > watermark]
-    if still_open:
-        state.update(([s[0] for s in still_open], [s[1] for s in still_open],
-                      [s[2] for s in still_open]))
-        state.setTimeoutTimestamp(max(watermark, min(s[1] for s in still_open) + GAP_MS))
-    else:
-        state.remove()
-    rows = [(user, f, la, c, True) for f, la, c in closed] + \
-           [(user, f, la, c, False) for f, la, c in still_open]
-    yield pd.DataFrame(rows, columns=[f.name for f in _OUTPUT.fields])
-
-
-def session_updates(stream: DataFrame) -> DataFrame:
-    """Per user: closed sessions (once) and the current open sessions, as they change."""
-    plays = (star.plays(stream).filter(known_user())
-             .withWatermark("event_time", LATENESS)
-             .dropDuplicatesWithinWatermark()
-             .select("userId", "ts", "event_time"))
-    return plays.groupBy("userId").applyInPandasWithState(
-        _update_sessions, _OUTPUT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+def play_sessions(plays: DataFrame) -> DataFrame:
+    """Sessions of each user's plays (userId, ts): first inside every hour, so that a user with very many plays is divided."""
+    moments = plays.groupBy(F.col("userId").alias("user_id"), F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts")).agg(F.count("*").alias("n_plays"))
+    hours = merge_sessions(moments.withColumn("hour", F.floor(F.col("first_ts") / MS_PER_HOUR)), ["user_id", "hour"])
+    return merge_sessions(hours.drop("hour"), ["user_id"])
 
 
 def stream_listening_sessions(stream: DataFrame, root: str) -> None:
-    run_to_end(session_updates(stream).writeStream
-               .option("checkpointLocation", f"{root}/checkpoint")
-               .foreachBatch(changelog_writer(f"{root}/changes")))
+    """Keep sessions under ``root`` up to date; final ones are written once.
+
+    Open sessions alternate between two places: a batch reads those of the batch before and
+    writes its own beside them, so it can be stopped and run again.
+    """
+    path = f"{root}/sessions"
+    plays = (star.plays(stream).filter(known_user()).withWatermark("event_time", LATENESS)
+             .dropDuplicatesWithinWatermark().select("userId", "ts"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        stored = _read_or_empty(batch.sparkSession, path, _STORED)
+        open_before = stored.filter((F.col("part") == f"open-{(batch_id - 1) % 2}") & (F.col("batch_id") == batch_id - 1))
+        columns = ["user_id", "first_ts", "last_ts", "n_plays"]
+        sessions = merge_sessions(play_sessions(batch).select(columns).unionByName(open_before.select(columns)), ["user_id"]).checkpoint()
+        latest = sessions.agg(F.max("last_ts")).first()[0]
+        if latest is None:
+            return
+        final = F.col("last_ts") + GAP_MS <= latest - LATENESS_MS
+        part = F.when(final, f"final-{batch_id}").otherwise(f"open-{batch_id % 2}")
+        (sessions.select(*columns, F.lit(batch_id).cast("bigint").alias("batch_id"), part.alias("part")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path))
+
+    run_to_end(plays.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(merge))
 
 
 def sessions_result(spark: SparkSession, root: str) -> DataFrame:
-    changes = _read_or_empty(spark, f"{root}/changes",
-                             "user_id string, first_ts bigint, last_ts bigint, n_plays bigint, "
-                             "closed boolean, batch_id bigint")
-    newest = changes.groupBy("user_id").agg(F.max("batch_id").alias("__newest"))
-    current = (changes.join(newest, "user_id")
-               .filter(F.col("closed") | (F.col("batch_id") == F.col("__newest"))))
-    return current.select(
-        "user_id", epoch_ms_to_timestamp_ms("first_ts").alias("session_start"),
-        epoch_ms_to_timestamp_ms(F.col("last_ts") + GAP_MS).alias("session_end"),
-        "n_plays")
+    """All final sessions and the open ones of the newest batch."""
+    stored = _read_or_empty(spark, f"{root}/sessions", _STORED)
+    newest = stored.agg(F.max("batch_id")).first()[0]
+    current = stored.filter(F.startswith("part", F.lit("final")) | (F.col("batch_id") == F.lit(newest)))
+    return current.select("user_id", epoch_ms_to_timestamp_ms("first_ts").alias("session_start"),
+                          epoch_ms_to_timestamp_ms(F.col("last_ts") + GAP_MS).alias("session_end"), "n_plays")
 
 
 STREAM_LISTENING_SESSIONS_SQL = """
