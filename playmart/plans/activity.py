@@ -304,6 +304,12 @@ def _monday(day: Column) -> Column:
     return F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
 
 
+def first_play_weeks(events: DataFrame) -> DataFrame:
+    """Each listener's cohort: (userId, cohort_week), the Monday of the week of their first play."""
+    return (plays(events).filter(known_user()).groupBy("userId").agg(F.min("ts").alias("first"))
+            .select("userId", _monday(utc_date("first")).alias("cohort_week")))
+
+
 def weekly_cohort_retention(events: DataFrame) -> DataFrame:
     """Per (first-play week, weeks since): cohort size, users playing that week, retention."""
     p = plays(events).filter(known_user())

@@ -5,10 +5,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.operators.graph import connected_components, pagerank
 from playmart.operators.similarity import similar_sets
 from playmart.plans import models
+from playmart.sources import tables
 from tests.fixtures import events_df
 
 
@@ -82,3 +84,41 @@ def test_churn_model_separates_held_out_users(spark):
     neg = [r.churn_risk for r in scored if r.churned == 0]
     auc = np.mean([p > n for p in pos for n in neg])
     assert auc > 0.9
+
+
+def test_similar_sets_with_hot_items_and_equal_sets(spark):
+    rnd = random.Random(8)
+    # Every set holds the same three common items; many sets are equal or differ by one item.
+    sets = {f"u{i:03d}": {"x", "y", "z", *(str(rnd.randrange(8)) for _ in range(i % 7))} for i in range(120)}
+    rows = [(u, x) for u, s in sets.items() for x in s] + [("u000", "x"), (None, "x"), ("nobody", None)]
+    got = [(r.a, r.b, r.jaccard) for r in similar_sets(spark.createDataFrame(rows, "id string, item string")).collect()]
+    wanted = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in itertools.combinations(sorted(sets), 2)
+              if 10 * len(sets[a] & sets[b]) >= 7 * len(sets[a] | sets[b])}
+    assert len(got) == len(wanted) and {(a, b): j for a, b, j in got} == pytest.approx(wanted)
+
+
+def test_churn_features_do_not_tell_how_long_a_history_is(spark):
+    # Both users do the same each day; one cancels after 40 days, the other stays for 80.
+    day = 86_400_000
+    rows = [(d * day, user, "free", "Home", None, None) for user, days in (("gone", 40), ("here", 80)) for d in range(days)]
+    rows.append((39 * day + 1, "gone", "free", "Cancellation Confirmation", None, None))
+    gone, here = models.churn_features(events_df(spark, rows)).orderBy("user_id").drop("user_id").collect()
+    assert (gone.churned, here.churned) == (1, 0) and gone[1:] == here[1:] and gone.n_events == 28
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_cohorts_hold_every_remaining_listener(spark, data_root, folder):
+    events = tables.listen_log(spark, f"{data_root}/{folder}")
+    wanted = {r.cohort_week: r.n for r in events.filter("userId != ''").groupBy("userId").agg(
+        F.min(F.expr("CASE WHEN page = 'NextSong' THEN ts END")).alias("first"), F.max(F.expr("page = 'Cancellation Confirmation'")).alias("gone"))
+        .filter("first IS NOT NULL AND NOT coalesce(gone, false)")
+        .groupBy(F.expr("date(date_trunc('WEEK', timestamp_millis(first)))").alias("cohort_week")).agg(F.count("*").alias("n")).collect()}
+    found = models.run_churn_risk_by_cohort(spark, f"{data_root}/{folder}").collect()
+    assert {r.cohort_week: r.n_users for r in found} == wanted and all(0 <= r.mean_risk <= 1 for r in found)
+
+
+def test_churn_risk_without_cancellations(spark):
+    assert models.churn_risk_by_cohort(events_df(spark, [])).collect() == []
+    # One listener began on a Sunday, the others on the Monday after.
+    rows = models.churn_risk_by_cohort(events_df(spark)).orderBy("cohort_week").collect()
+    assert [(r.n_users, r.mean_risk) for r in rows] == [(1, 0), (2, 0)]
