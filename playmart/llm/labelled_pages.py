@@ -11,13 +11,15 @@ import random
 
 # Opening tags under which sites keep the article.
 ARTICLE_TAGS = ("article", "main", 'div class="content"', 'div class="post-body"', 'div id="article"', 'section class="story"',
-                'div class="entry-text"', "div", 'article class="post"', 'div role="main"')
+                'div class="entry-text"', "div", 'article class="post"', 'div role="main"',
+                'div class="content with-sidebar"', 'main class="main has-share"', 'div class="post entry no-comments"')
 # Opening tags of what stands beside the article, each with what it holds.
 BESIDE = (("nav", "links"), ("header", "links"), ("footer", "short"), ("aside", "links"), ("aside", "text"), ("form", "short"),
           ('div class="ad"', "short"), ('div class="ad"', "text"), ('div class="advert banner"', "text"),
           ('div class="menu"', "links"), ('div id="sidebar"', "links"), ('div class="sidebar"', "text"),
           ('div class="cookie-notice"', "text"), ('div class="header"', "short"), ('div id="footer"', "text"),
           ('div class="comments"', "paragraphs"), ('section id="comments"', "paragraphs"), ('div class="related"', "links"),
+          ('div id="disqus_thread"', "paragraphs"), ('div class="post-comments"', "paragraphs"), ('div class="main-menu"', "links"),
           ('div class="newsletter"', "short"), ('div class="share social"', "links"), ("ul", "links"))
 # What may stand inside an article without being part of it.
 INSIDE = (("aside", "text"), ('div class="ad"', "text"), ('div class="share"', "links"), ('section class="comments"', "paragraphs"),
@@ -42,7 +44,7 @@ def _article(rng: random.Random) -> str:
         text = _words(rng, 1, 90)
         parts.append(rng.choice((f"<p>{text}</p>", f"<p>{text}</p>", f"<p><b>{text}<br>", f'<p>{text} <a href="#">{_words(rng, 1, 3)}</a></p>',
                                  f"<h2>{_words(rng, 1, 6)}</h2>", f"<ul><li>{text}</li><li>{_words(rng, 2, 9)}</li></ul>",
-                                 f"<blockquote>{text}</blockquote>", f"<div>{text}</div>",
+                                 _held("links", rng), f"<blockquote>{text}</blockquote>", f"<div>{text}</div>",
                                  f"<table><tr><td>{_words(rng, 1, 4)}</td><td>{_words(rng, 1, 4)}</td></tr></table>")))
     if rng.random() < 0.3:
         tag, kind = rng.choice(INSIDE)

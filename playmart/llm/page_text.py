@@ -51,10 +51,13 @@ TAG_KINDS = {**dict.fromkeys(("article", "main"), "article"), **dict.fromkeys(("
              **{tag: tag for tag in ("nav", "header", "footer", "aside", "p", "a", "div", "section", "body", "html", "blockquote")}}
 # Parts of class and id names that sites give to an article, and to what stands around it.
 ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
-OTHER_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disclaimer footer header "
+OTHER_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disclaimer disqus footer header "
                         "login menu modal nav navbar navigation newsletter notice popup promo related replies reply search share sidebar "
                         "social sponsor sponsored subscribe toolbar widget".split())
 
+# What an element's names speak for: an article, something else, or both, as in "content with-sidebar".
+NAME_KINDS = {(False, False): "none", (True, False): "article", (False, True): "other", (True, True): "both"}
+
 
 @dataclass
 class Element:
@@ -135,7 +138,7 @@ def _name_kind(attributes: str) -> str:
     if "=" not in attributes:
         return "none"
     parts = {part for names in NAMES.findall(attributes) for part in NAME_PARTS.findall("".join(names).lower())}
-    return "other" if parts & OTHER_NAMES else "article" if parts & ARTICLE_NAMES else "none"
+    return NAME_KINDS[bool(parts & ARTICLE_NAMES), bool(parts & OTHER_NAMES)]
 
 
 def _signs(page: Page) -> list[tuple[str, str, str]]:
@@ -196,7 +199,7 @@ class PageModel:
 
 def learn(pages: list[str]) -> PageModel:
     """Count potentials on pages labelled with data-main and data-skip; every count starts from one half."""
-    counts: tuple[dict[str, list[float]], ...] = ({}, {k: [0.5, 0.5] for k in ("none", "article", "other")},
+    counts: tuple[dict[str, list[float]], ...] = ({}, {k: [0.5, 0.5] for k in NAME_KINDS.values()},
                                                   {k: [0.5, 0.5] for k in ("links", "long", "short")})
     child = [[0.5, 0.5], [0.5, 0.5]]
     for html in pages:

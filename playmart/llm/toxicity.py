@@ -92,11 +92,20 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability of each text to be toxic."""
-        row, _, scores, count = self.sentence_scores(texts)
+        return self.placed_scores(texts)[0]
+
+    def placed_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Probability of each text to be toxic, and number and score of its worst sentence (-1 where none has a sign)."""
+        row, number, scores, count = self.sentence_scores(texts)
         plain = count - np.bincount(row, minlength=len(texts))
         clean = plain * -np.log1p(np.exp(self.base))
         clean += np.bincount(row, np.log1p(-np.minimum(scores, 1 - 1e-12)), len(texts))
-        return -np.expm1(clean)
+        places, worst = np.full(len(texts), -1), np.zeros(len(texts))
+        order = np.lexsort((-number, scores, row))
+        last = order[np.flatnonzero(np.diff(row[order], append=len(texts)))]
+        first = np.cumsum(count) - count
+        places[row[last]], worst[row[last]] = number[last] - first[row[last]], scores[last]
+        return -np.expm1(clean), places, worst
 
 
 def _fit(doc: np.ndarray, sentence: np.ndarray, sign: np.ndarray, sentences: np.ndarray, toxic: np.ndarray,
@@ -182,14 +191,26 @@ def _sign_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(bad.astype(np.int64))], ["sign", "seen", "bad"])
 
 
+PLACED = "score double, worst_sentence long, worst_score double"
+
+
 def toxicity(text: str | Column, model: ToxicityModel) -> Column:
-    """Toxicity of a text column from 0 to 1; a null, empty or wordless text gets 0."""
+    """Toxicity of a text column as a struct: score, worst_sentence and worst_score.
+
+    The score is from 0 to 1; a null, empty or wordless text gets 0.  The worst sentence is
+    the first of those with the highest score, numbered from 0 as in ``offending_sentences``;
+    it is null where no sentence holds anything suspicious.
+    """
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.arrow_udf("double")
+    @F.arrow_udf(PLACED)
     def score(texts: pa.Array) -> pa.Array:
         parts = textblocks.slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
-        return pa.array(np.concatenate([np.zeros(0), *(shared.value.score(part["text"]) for part in parts)]))
+        empty = (np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
+        scores, places, worst = (np.concatenate(c) for c in zip(empty, *(shared.value.placed_scores(part["text"]) for part in parts)))
+        none = places < 0
+        return pa.StructArray.from_arrays([pa.array(scores), pa.array(places, mask=none), pa.array(worst, mask=none)],
+                                          ["score", "worst_sentence", "worst_score"])
 
     return score.asNondeterministic()(text)
 
@@ -218,9 +239,10 @@ def _held_out(doc_id: Column) -> Column:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document, learned from two thirds of the labels: doc_id, held_out, score, predicted."""
+    """Toxicity of every document, learned from two thirds of the labels: doc_id, held_out, score, predicted and the worst sentence."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     labels = labels.filter(~_held_out(F.col("doc_id"))).select("doc_id", "toxic")
     model = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    scored = docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), toxicity("text", model).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+    scored = docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), toxicity("text", model).alias("found"))
+    return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= TOXIC_FROM).cast("int").alias("predicted"),
+                         "found.worst_sentence", "found.worst_score")

@@ -16,7 +16,7 @@ from playmart.llm.page_text import default_model, main_text
 from playmart.llm.personal_data import _replaced, default_tagger, find_spans, pattern_spans
 from playmart.llm.sharding import shard_by_bytes
 from playmart.llm.token_files import read_documents, write_token_files
-from playmart.llm.toxicity import learn_toxicity
+from playmart.llm.toxicity import learn_toxicity, offending_sentences, toxicity
 from playmart.llm.word_tokens import WordEncoder
 from playmart.session import scratch_path
 
@@ -164,6 +164,29 @@ def test_toxicity_learned_from_long_texts(spark):
     assert learn_toxicity(docs.limit(0)).score(pa.array([plain, "", None])).tolist() == [0, 0, 0]
 
 
+def test_offending_sentences_are_located(spark):
+    # Made-up texts; two invented words stand for insults.
+    rows = [(i, "A quiet day. " + ("You grumblewort! " if i % 4 == 1 else "You snagglefoot! " if i % 4 == 3 else "") + "It went by.", i % 2) for i in range(80)]
+    model = learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    texts = [(1, "One. Two! ... You grumblewort.\nA quiet day. You grumblewort! It went by."), (1, "You grumblewort."), (2, "A quiet day."), (3, None), (4, " . ! ")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    placed = [r.found for r in docs.coalesce(1).select(toxicity("text", model).alias("found")).collect()]
+    assert [f.worst_sentence for f in placed] == [2, 0, None, None, None]
+    assert [f.score >= 0.7 for f in placed] == [True, True, False, False, False]
+    found = {(r.doc_id, r.sentence) for r in offending_sentences(docs, model).collect()}
+    assert found == {(1, 0), (1, 2), (1, 4)} and placed[0].worst_score >= 0.5
+
+
+@pytest.mark.parametrize("page, ending", [
+    ('<body><nav><a href=x>Home</a></nav><div class="content with-sidebar">{}</div>', "four."),
+    ('<body><div class="content">{}<ul><li><a href=x>First link</a></li><li><a href=y>Second link</a></li></ul><p>The end.</p></div>', "\nFirst link\nSecond link\nThe end."),
+    ('<body><article>{}</article><div id="disqus_thread"><div><b>Ann</b><p>Nice post, thanks for it.</p></div></div>', "four."),
+])
+def test_articles_with_names_links_and_comments_of_others(page, ending):
+    text = main_text(page.format("<h1>A title</h1><p>" + "One two three four. " * 20 + "</p>"), default_model())
+    assert text.startswith("A title\nOne two") and text.endswith(ending)
+
+
 def test_pattern_spans_of_made_up_data():
     text = "mail a.b@c-d.example.org, 10.0.0.255 and 10.0.0.256, card 4111 1111 1111 1111, +1 (555) 010-9999."
     assert [(k, text[a:b]) for k, a, b in pattern_spans(text)] == [
