@@ -75,3 +75,31 @@ def number_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
                             F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__off"))
     joined = join_null_safe(numbered, offsets, [*group, _BUCKET], "inner")
     return joined.select(*df.columns, (F.col("__off") + F.col("__rn")).cast("bigint").alias(name))
+
+
+def state_before(df: DataFrame, group: Sequence[str], order: str, bucket: Column,
+                 sums: Sequence[str] = (), latest: Sequence[str] = ()) -> DataFrame:
+    """Add ``before_ + c``: what the rows before each row in ``order`` within ``group`` add up to.
+
+    For ``sums`` that is their total (0 without any), for ``latest`` their last value that is
+    not NULL.  ``order`` must differ between the rows of a group.
+    """
+    group = list(group)
+    with_bucket = df.withColumn(_BUCKET, bucket)
+
+    def earlier(*partition: str, by: str) -> Window:
+        return Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+
+    inner, across = earlier(*group, _BUCKET, by=order), earlier(*group, by=_BUCKET)
+    within = with_bucket.select("*", *[F.sum(c).over(inner).alias(f"__in_{c}") for c in sums],
+                                *[F.last(c, ignorenulls=True).over(inner).alias(f"__in_{c}") for c in latest])
+    totals = with_bucket.groupBy(*group, _BUCKET).agg(
+        *[F.sum(c).alias(c) for c in sums], *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(c) for c in latest])
+    carried = totals.select(*group, _BUCKET, *[F.sum(c).over(across).alias(f"__carried_{c}") for c in sums],
+                            *[F.last(c, ignorenulls=True).over(across).alias(f"__carried_{c}") for c in latest])
+    joined = join_null_safe(within, carried, [*group, _BUCKET], "inner")
+    none = F.lit(0)
+    return joined.select(
+        *df.columns,
+        *[(F.coalesce(f"__in_{c}", none) + F.coalesce(f"__carried_{c}", none)).alias(f"before_{c}") for c in sums],
+        *[F.coalesce(f"__in_{c}", f"__carried_{c}").alias(f"before_{c}") for c in latest])

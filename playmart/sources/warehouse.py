@@ -108,6 +108,12 @@ class Warehouse:
     def _write(self, spec: TableSpec, table: str, df: DataFrame) -> None:
         self.prepare(spec, df).write.insertInto(table, overwrite=False)
 
+    def save_report(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table beside the declared ones, which must not exist yet, and read it back."""
+        self.create_database()
+        df.write.saveAsTable(self.qualified(name))
+        return self.table(name)
+
     def replace(self, name: str, df: DataFrame) -> None:
         """Let the table hold exactly these rows, which may be read from it.
 
