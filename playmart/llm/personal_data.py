@@ -7,8 +7,9 @@ reads overlapping windows.  Each character takes its tag from the window in whos
 middle part it lies, and spans are then put together over the whole text and
 reconciled with the patterns' spans, which always stay.
 
-Every kind of personal data here contains a digit, an @ sign or "at" in brackets,
-so windows are laid around those only, wherever they are in the text.
+Every kind of personal data here contains a digit, an @ sign or "at" in brackets, or
+follows its name and a colon or equals sign, so windows are laid around those only,
+wherever they are in the text.
 """
 
 from __future__ import annotations
@@ -42,12 +43,14 @@ EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# A secret reaches to the next white space, quote, comma or bracket, without a full stop, colon or question mark at its end.
+SECRET_TEXT = re.compile(r"""[^\s"'`,;()<>\[\]{}]*""")
 TRIGGER = np.zeros(256, dtype=bool)
-TRIGGER[[*range(48, 58), 64]] = True
+TRIGGER[[*range(48, 59), 61, 64]] = True
 
 
 def _triggers(codes: np.ndarray) -> np.ndarray:
-    """Where personal data can be: at digits, @ signs, and the brackets that open (at) or [at]."""
+    """Where personal data can be: at digits, @ signs, colons, equals signs, and the brackets that open (at) or [at]."""
     found = TRIGGER[codes]
     opening = np.flatnonzero((codes[:-3] == ord("(")) | (codes[:-3] == ord("[")))
     closing = codes[opening + 3]
@@ -127,7 +130,8 @@ def _accepted(kind: str, text: str) -> bool:
     if kind == "email":
         return "." in text and ("@" in text or re.search(r"[(\[]at[)\]]", text) is not None)
     if kind == "secret":
-        return len(text) >= 12 and 0 < len(digits) < len(text) and text.isalnum()
+        # A single plain word, as in "password: required", or a plain number says nothing.
+        return len(text) >= 6 and not text.isdigit() and not (text.isalpha() and text[1:].islower() or text.isupper() and text.isalpha())
     if kind == "phone":
         return 9 <= len(digits) <= 15
     return kind == "card" and 12 <= len(digits) <= 19 and _luhn(digits)
@@ -162,12 +166,14 @@ def _joined(text: str, tags: np.ndarray) -> list[Span]:
     edges = np.flatnonzero(np.diff(kinds, prepend=0, append=0))
     spans: list[Span] = []
     for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        if kinds[start]:
+        if kinds[start] and not (spans and start < spans[-1][2]):
             kind = KINDS[kinds[start] - 1]
             while start > 0 and text[start - 1].isalnum() and text[start].isalnum():
                 start -= 1
             while end < len(text) and text[end].isalnum() and text[end - 1].isalnum():
                 end += 1
+            if kind == "secret":
+                end = start + len(SECRET_TEXT.match(text, start)[0].rstrip(".:?"))
             if _accepted(kind, text[start:end]):
                 spans.append((kind, start, end))
     return spans
