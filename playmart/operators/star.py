@@ -13,6 +13,7 @@ from playmart import schemas
 from playmart.functions import date_parts, epoch_ms_to_start_time
 from playmart.operators.ids import assign_dense_ids
 from playmart.operators.quality import require_not_null
+from playmart.session import ensure_checkpoint_dir
 
 PLAY_PAGE = "NextSong"
 
@@ -25,13 +26,7 @@ def plays(events: DataFrame) -> DataFrame:
 _PLAY_COLUMNS = ("ts", "userId", "level", "sessionId", "location", "userAgent", "song", "artist")
 
 
-def _skew_join_on(spark) -> bool:
-    conf = spark.conf
-    return (conf.get("spark.sql.adaptive.enabled", "true") == "true"
-            and conf.get("spark.sql.adaptive.skewJoin.enabled", "true") == "true")
-
-
-def match_plays_to_catalog(events: DataFrame, catalog: DataFrame, salt: bool | None = None,
+def match_plays_to_catalog(events: DataFrame, catalog: DataFrame, salt: bool = False,
                            salt_buckets: int = 32, hot_share: float = 0.001) -> DataFrame:
     """Pair every play with every catalog row of the same title and artist name.
 
@@ -41,17 +36,15 @@ def match_plays_to_catalog(events: DataFrame, catalog: DataFrame, salt: bool | N
 
     The catalog side is broadcast only when Spark measures it under
     ``spark.sql.autoBroadcastJoinThreshold``; otherwise a sort-merge join runs.
-    A few hot titles can hold a large share of all plays.  With adaptive skew
-    handling on, Spark splits their partitions at run time; otherwise (or with
-    ``salt=True``) the hot keys are salted: keys holding at least
+    A few hot titles can hold a large share of all plays.  Spark's adaptive skew
+    handling splits their partitions at run time.  For sessions that run without
+    it, ``salt=True`` salts the hot keys: keys holding at least
     ``hot_share`` of the plays (so at most ``1 / hot_share`` keys, a bounded
     broadcast) spread their plays over ``salt_buckets`` partitions and their
     few catalog rows are copied to each.
     """
     p = plays(events).select(*_PLAY_COLUMNS)
     c = catalog.select("title", "artist_name", "song_id", "artist_id")
-    if salt is None:
-        salt = not _skew_join_on(events.sparkSession)
     if not salt:
         return p.join(c, (p["song"] == c["title"]) & (p["artist"] == c["artist_name"]), "inner")
     keyed = p.filter(F.col("song").isNotNull() & F.col("artist").isNotNull())
@@ -76,7 +69,7 @@ def match_plays_to_catalog(events: DataFrame, catalog: DataFrame, salt: bool | N
     return joined.select(*_PLAY_COLUMNS, "title", "artist_name", "song_id", "artist_id")
 
 
-def songplay_rows(events: DataFrame, catalog: DataFrame, salt: bool | None = None) -> DataFrame:
+def songplay_rows(events: DataFrame, catalog: DataFrame, salt: bool = False) -> DataFrame:
     """The fact's rows without ``songplay_id`` (the shape analyses need)."""
     m = match_plays_to_catalog(events, catalog, salt=salt)
     return m.select(
@@ -103,6 +96,9 @@ def fact_songplays(events: DataFrame, catalog: DataFrame, start: int | Column =
     if check:
         rows = require_not_null(rows, ("start_time", "user_id", "song_id", "artist_id"),
                                 "songplays")
+    # Ordering rows for their ids reads them twice; stored first, the catalog is joined once.
+    ensure_checkpoint_dir(events.sparkSession)
+    rows = rows.checkpoint()
     return assign_dense_ids(rows, schemas.SONGPLAY_ORDER, "songplay_id", start=start)
 
 

@@ -133,16 +133,24 @@ UNION ALL SELECT 'new_song_percentage', (SELECT AVG(ratio) * 100 FROM per_user)"
 
 # --- Questions over DataFrames ----------------------------------------------
 
-def peak_listening_hour(songplays: DataFrame, time: DataFrame) -> DataFrame:
+def _peak_hour(per_second: DataFrame, time: DataFrame | None) -> DataFrame:
+    """The hour with the most plays of (start_time, n); its parts are looked up in ``time``, if given."""
+    if time is None:
+        timed = per_second.select(date_parts("start_time")["hour"].alias("hour"), "n")
+    else:
+        timed = per_second.join(time.select("start_time", "hour"), "start_time")
+    per_hour = timed.groupBy("hour").agg(F.sum("n").cast("bigint").alias("count"))
+    return per_hour.orderBy(F.desc("count"), F.asc("hour")).limit(1)
+
+
+def peak_listening_hour(songplays: DataFrame, time: DataFrame | None = None) -> DataFrame:
     """The hour of day with the most fact rows (earliest hour on a tie): (hour, count).
 
-    Plays are pre-aggregated per second before the join, so the join moves one
-    row per distinct second instead of one per play.
+    Plays are counted per second before they meet the ``time`` dimension, so that join moves
+    one row per distinct second instead of one per play.  Where no dimension is stored, the
+    hour is taken from the start time itself and the fact is built only once.
     """
-    per_second = songplays.groupBy("start_time").agg(F.count(F.lit(1)).alias("n"))
-    joined = per_second.join(time.select("start_time", "hour"), "start_time")
-    per_hour = joined.groupBy("hour").agg(F.sum("n").cast("bigint").alias("count"))
-    return per_hour.orderBy(F.desc("count"), F.asc("hour")).limit(1)
+    return _peak_hour(songplays.groupBy("start_time").agg(F.count(F.lit(1)).alias("n")), time)
 
 
 def per_user_spans(songplays: DataFrame) -> DataFrame:
@@ -176,7 +184,7 @@ def new_song_percentage(songplays: DataFrame) -> DataFrame:
         (F.avg("new_song_ratio") * 100).alias("average_percentage_of_new_songs"))
 
 
-def analysis_report(songplays: DataFrame, time: DataFrame) -> DataFrame:
+def analysis_report(songplays: DataFrame, time: DataFrame | None = None) -> DataFrame:
     """The three answers as (metric, value) rows, always all four metrics, in report order.
 
     All three answers start from one count per (user, song, second): Spark
@@ -185,10 +193,7 @@ def analysis_report(songplays: DataFrame, time: DataFrame) -> DataFrame:
     """
     spark = songplays.sparkSession
     base = songplays.groupBy("user_id", "song_id", "start_time").agg(F.count(F.lit(1)).alias("n"))
-    per_second = base.groupBy("start_time").agg(F.sum("n").alias("n"))
-    joined = per_second.join(time.select("start_time", "hour"), "start_time")
-    peak = (joined.groupBy("hour").agg(F.sum("n").cast("bigint").alias("count"))
-            .orderBy(F.desc("count"), F.asc("hour")).limit(1))
+    peak = _peak_hour(base.groupBy("start_time").agg(F.sum("n").alias("n")), time)
     spans = base.groupBy("user_id").agg(
         F.min("start_time").alias("first_start"), F.max("start_time").alias("last_start"),
         F.sum("n").alias("n_rows"))
@@ -296,8 +301,7 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_peak_listening_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _rows(spark, data_dir)
-    return peak_listening_hour(rows, star.dim_time(rows))
+    return peak_listening_hour(_rows(spark, data_dir))
 
 
 def run_avg_time_between_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,8 +313,7 @@ def run_new_song_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _rows(spark, data_dir)
-    return analysis_report(rows, star.dim_time(rows))
+    return analysis_report(_rows(spark, data_dir))
 
 
 def run_plays_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,11 @@ def test_per_user_windows_are_split_by_time(spark, data_root):
     window_specs = [line for line in text.splitlines() if "Arguments:" in line and "windowspecdefinition" in line]
     assert window_specs
     assert any("__bucket" in line for line in window_specs)
+
+
+def test_report_builds_its_plays_once(spark, data_root):
+    """Every answer reads the same shuffled counts, so the play-catalog join runs once."""
+    report = analyses.run_analysis_report(spark, f"{data_root}/sf0.001")
+    report.collect()
+    final = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("song_catalog.parquet") == 1 and final.count("listen_log.parquet") == 1
