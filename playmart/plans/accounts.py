@@ -6,15 +6,16 @@ user with a large share of the log still spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import MS_PER_HOUR
 from playmart.operators.sequence import previous_in_group, state_before
 from playmart.operators.star import plays
 from playmart.plans import etl
-from playmart.plans.activity import known_user
+from playmart.plans.activity import dedupe_events, known_user
 from playmart.plans.playback import timed_plays
+from playmart.session import scratch_path
 from playmart.sources import tables
 
 USERS_HISTORY_SQL = """
@@ -79,10 +80,21 @@ def shared_accounts(events: DataFrame) -> DataFrame:
 
     Plays are not compared with each other.  The other sessions' plays that overlap a play are
     those started before its end less those ended by its start, and both numbers are running
-    totals of the user less those of the session.
+    totals of the user less those of the session.  Only sessions that share some time with
+    another one of their user are looked at in this way.
     """
     session = ["userId", "sessionId"]
-    runs = timed_plays(events).filter(known_user()).groupBy(*session, "ts", "until").agg(F.count("*").alias("n"))
+    timed = timed_plays(events.filter(known_user()), *session).groupBy(*session, "ts", "until").agg(F.count("*").alias("n"))
+    # Stored, as the steps below read the plays again and again.
+    path = scratch_path(events.sparkSession, "timed_plays")
+    timed.write.parquet(path)
+    stored = events.sparkSession.read.schema(timed.schema).parquet(path)
+    spans = stored.groupBy(*session).agg(F.min("ts").alias("begins"), F.max("until").alias("ends"), F.sum("n").alias("n_plays"))
+    in_time = Window.partitionBy("userId").orderBy("begins", "ends")
+    earlier_end = F.max("ends").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    together = (spans.withColumn("together", (F.col("begins") < earlier_end) | (F.lead("begins").over(in_time) < F.col("ends")))
+                .filter("together").select(*session))
+    runs = stored.join(together, session, "left_semi")
 
     def at(moment: str, started: Column, ended: Column) -> Column:
         return F.struct(F.col(moment).alias("moment"), started.alias("started"), ended.alias("ended"))
@@ -107,10 +119,12 @@ def shared_accounts(events: DataFrame) -> DataFrame:
     clashing = F.col("started_before") > F.col("ended_by")
     # The later of two overlapping plays starts while the other runs, so the first overlap is a start.
     per_session = runs.join(start, [*session, "ts"]).join(end, [*session, "until"]).groupBy(*session).agg(
-        F.sum("n").alias("n_plays"), F.sum(F.when(clashing, F.col("n")).otherwise(0)).alias("n_clashing"), F.min(F.when(F.col("running"), F.col("ts"))).alias("since"))
-    return per_session.groupBy(F.col("userId").alias("user_id")).agg(
-        F.sum("n_plays").alias("n_plays"), F.sum("n_clashing").alias("n_clashing"), F.count_if(F.col("n_clashing") > 0).alias("n_sessions"),
+        F.sum(F.when(clashing, F.col("n")).otherwise(0)).alias("n_clashing"), F.min(F.when(F.col("running"), F.col("ts"))).alias("since"))
+    per_user = per_session.groupBy("userId").agg(
+        F.sum("n_clashing").alias("n_clashing"), F.count_if(F.col("n_clashing") > 0).alias("n_sessions"),
         F.min("since").alias("first_clash_ts")).filter("n_clashing > 0")
+    totals = spans.groupBy("userId").agg(F.sum("n_plays").alias("n_plays"))
+    return per_user.join(totals, "userId").select(F.col("userId").alias("user_id"), "n_plays", "n_clashing", "n_sessions", "first_clash_ts")
 
 
 # --- runners ----------------------------------------------------------------------

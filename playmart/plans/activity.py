@@ -1,9 +1,9 @@
 """Analyses of the staged activity log itself: days, pages, sessions, users and levels.
 
 Where a question counts rows "with exact repeats counted once", the log is
-first reduced with a whole-row ``distinct``: Spark hashes all 18 columns, so
-repeats meet in one partition and the work stays balanced even when one
-user dominates.  Distinct counts of users or sessions are unaffected by
+first reduced to its distinct rows.  They are told apart by all 18 columns, so
+the work stays balanced even when one user dominates, but only the columns that
+the question needs are moved.  Distinct counts of users or sessions are unaffected by
 repeats and skip that step where nothing else needs it.
 
 Per-user or per-session ordered steps (level changes, song transitions) use
@@ -34,9 +34,20 @@ def known_user() -> Column:
     return F.col("userId").isNotNull() & (F.col("userId") != F.lit(""))
 
 
-def dedupe_events(events: DataFrame) -> DataFrame:
-    """Each distinct log row once (all columns equal, NULL equal to NULL)."""
-    return events.distinct()
+def dedupe_events(events: DataFrame, *columns: str) -> DataFrame:
+    """Each distinct log row once (all columns equal, NULL equal to NULL), whole or with the given columns only.
+
+    In place of the columns left out, a row carries two 64-bit hashes of all its columns.
+    Rows are brought together before repeats are dropped, so a task keeps track of its own
+    part of the log and not of all that it has read.
+    """
+    if not columns:
+        # A hash of equal numbers may differ if they are fractions (0.0 and -0.0), so these do not place a row.
+        return events.repartition(*[c for c, kind in events.dtypes if kind not in ("double", "float")]).distinct()
+    # A NULL leaves a hash as it was, so where the NULLs are is hashed as well.
+    whole = [*events.columns, *[F.isnull(c) for c in events.columns]]
+    marks = {f"__mark{seed}": F.xxhash64(F.lit(seed), *whole) for seed in (0, 1)}
+    return events.withColumns(marks).select(*columns, *marks).repartition(*marks).distinct().select(*columns)
 
 
 def _hour_bucket(ts: str = "ts") -> Column:

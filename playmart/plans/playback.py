@@ -16,7 +16,7 @@ from playmart.functions import utc_date
 from playmart.functions.columns import MS_PER_DAY, MS_PER_HOUR
 from playmart.operators.sequence import previous_in_group
 from playmart.operators.star import plays
-from playmart.plans.activity import known_user
+from playmart.plans.activity import dedupe_events, known_user
 from playmart.sources import tables
 
 # The last millisecond of the year 9999, the last that has a date.
@@ -46,11 +46,11 @@ def _hour(ts: Column) -> Column:
     return F.floor(ts / MS_PER_HOUR)
 
 
-def timed_plays(events: DataFrame) -> DataFrame:
-    """Distinct plays of a finite length above 0, with ``until``: the first millisecond after them."""
+def timed_plays(events: DataFrame, *columns: str) -> DataFrame:
+    """Distinct plays of a finite length above 0: ``columns``, ``ts`` and ``until``, the first millisecond after them."""
     lasting = (F.col("length") > 0) & (F.col("length") < float("inf"))
     end = F.least(F.col("ts") + F.ceil(F.least(F.col("length") * 1000, F.lit(float(LAST_MOMENT)))), F.lit(LAST_MOMENT + 1))
-    return plays(events).filter(lasting).distinct().withColumn("until", end)
+    return dedupe_events(plays(events).filter(lasting), *columns, "ts", "length").select(*columns, "ts", end.alias("until"))
 
 
 def peak_concurrent_plays(events: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
     A play that ends as another starts does not overlap it.  A play running past midnight
     counts on every day it touches; one that would outlast the year 9999 ends there.
     """
-    runs = timed_plays(events).select("ts", "until")
+    runs = timed_plays(events)
     first, last = F.floor(F.col("ts") / MS_PER_DAY) + 1, F.floor((F.col("until") - 1) / MS_PER_DAY)
     # A day needs a moment of its own even if nothing starts or ends in it.
     midnights = F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))

@@ -6,7 +6,7 @@ import math
 import pytest
 
 from playmart import schemas
-from playmart.plans import accounts, attribution
+from playmart.plans import accounts, activity, attribution
 from playmart.sources import json_profile
 from tests.oracle import assert_same, duck
 
@@ -99,3 +99,26 @@ def test_mapping_paths_name_keys():
     assert [json_profile.top_level_key(p) for p in ("$['a.b']", '$["c"][0]', "$.d.e")] == ["a.b", "c", "d"]
     with pytest.raises(ValueError):
         json_profile.top_level_key("a")
+
+
+def plan(rows):
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_shared_accounts_reads_the_log_once(spark):
+    minute = 60_000
+    rows = [{"ts": 0, "length": 100.0}, {"ts": minute, "sessionId": 2, "length": 10.0}, {"ts": 2 * minute, "length": 10.0},
+            {"ts": 5 * minute, "sessionId": 3, "length": 10.0}, {"userId": "v", "length": 10.0}]
+    found = accounts.shared_accounts(log(spark, rows))
+    assert "userAgent" not in plan(found)
+    assert [tuple(r) for r in found.collect()] == [("u", 4, 2, 2, minute)]
+
+
+def test_repeats_are_dropped_without_moving_whole_rows(spark):
+    # These rows differ in columns that are not asked for, one of them only in which column is NULL.
+    rows = [{"ts": 1, "song": "x"}, {"ts": 1, "song": "x"}, {"ts": 1, "artist": "x"}, {"ts": 1, "length": 0.0}, {"ts": 1, "length": -0.0}, {"ts": 1, "auth": "x"}]
+    events = log(spark, rows)
+    found = activity.dedupe_events(events, "ts", "userId")
+    assert [tuple(r) for r in found.collect()] == [(1, "u")] * 4 and activity.dedupe_events(events).count() == 4
+    grouped = [line for line in plan(found).splitlines() if "Aggregate" in line]
+    assert grouped and not any("userAgent" in line for line in grouped)
