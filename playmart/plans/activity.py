@@ -106,7 +106,7 @@ FROM c"""
 
 def paid_free_plays_by_day(events: DataFrame) -> DataFrame:
     """Per UTC day: plays by free, paid and other levels, and the paid share."""
-    d = dedupe_events(plays(events)).withColumn("day", utc_date("ts"))
+    d = dedupe_events(plays(events), "ts", "level").withColumn("day", utc_date("ts"))
     level = F.col("level")
     agg = d.groupBy("day").agg(
         F.count_if(level == F.lit("free")).alias("n_free"),
