@@ -178,7 +178,7 @@ FROM d GROUP BY 1"""
 
 def plays_by_region(events: DataFrame) -> DataFrame:
     """Plays and listeners by the region code after the last comma of the location."""
-    d = dedupe_events(plays(events)).withColumn("region", region_code("location"))
+    d = dedupe_events(plays(events), "userId", "location").withColumn("region", region_code("location"))
     return d.groupBy("region").agg(F.count(F.lit(1)).alias("n_plays"),
                                    F.countDistinct("userId").alias("n_listeners"))
 
