@@ -461,7 +461,7 @@ FROM d GROUP BY userId, sessionId"""
 
 def session_level_mix(events: DataFrame) -> DataFrame:
     """Per (known user, session): plays while free and while paid (repeats once), and whether both occur."""
-    d = dedupe_events(plays(events).filter(known_user()))
+    d = dedupe_events(plays(events).filter(known_user()), "userId", "sessionId", "level")
     agg = d.groupBy(F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id")).agg(
         F.count_if(F.col("level") == F.lit("free")).alias("n_free_plays"),
         F.count_if(F.col("level") == F.lit("paid")).alias("n_paid_plays"))
