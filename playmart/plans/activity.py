@@ -161,7 +161,7 @@ FROM d GROUP BY userId"""
 
 def listening_seconds_per_user(events: DataFrame) -> DataFrame:
     """Per known user: plays (repeats once), seconds listened and sessions with plays."""
-    d = dedupe_events(plays(events).filter(known_user()))
+    d = dedupe_events(plays(events).filter(known_user()), "userId", "sessionId", "length")
     return d.groupBy(F.col("userId").alias("user_id")).agg(
         F.count(F.lit(1)).alias("n_plays"),
         F.coalesce(F.sum("length"), F.lit(0.0)).alias("total_seconds"),
