@@ -126,7 +126,7 @@ FROM d GROUP BY 1"""
 
 def error_rate_by_hour(events: DataFrame) -> DataFrame:
     """Per UTC hour of day: events, failed requests (status 404) and their share."""
-    d = dedupe_events(events).withColumn("hour", utc_hour("ts"))
+    d = dedupe_events(events, "ts", "status").withColumn("hour", utc_hour("ts"))
     agg = d.groupBy("hour").agg(F.count(F.lit(1)).alias("n_events"),
                                 F.count_if(F.col("status") == 404).alias("n_errors"))
     return agg.withColumn("error_rate", F.col("n_errors").cast("double") / F.col("n_events"))
