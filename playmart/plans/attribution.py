@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from playmart.functions import epoch_ms_to_start_time
 from playmart.operators.star import plays
 from playmart.plans import etl
+from playmart.plans.activity import dedupe_events
 from playmart.plans.checks import loose_text
 from playmart.sources import tables
 
@@ -86,7 +87,8 @@ def resolve_plays_to_songs(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("match", F.lit("loose")))
     # 'exact' sorts before 'loose'.
     best = found.groupBy(*texts, "length").agg(F.min(F.struct("match", "id")).alias("best"))
-    p, b = plays(events).distinct().alias("p"), best.alias("b")
+    kept = ["ts", "userId", "level", "sessionId", "location", "userAgent", *texts, "length"]
+    p, b = dedupe_events(plays(events), *kept).alias("p"), best.alias("b")
     same = (F.col("p.song") == F.col("b.song")) & (F.col("p.artist") == F.col("b.artist")) & F.col("p.length").eqNullSafe(F.col("b.length"))
     return p.join(b, same, "left").select(
         epoch_ms_to_start_time("ts").alias("start_time"), F.col("userId").alias("user_id"), "level", F.col("sessionId").alias("session_id"),
