@@ -282,8 +282,8 @@ FROM o WHERE rn > 1 GROUP BY 1, 2, 3, 4"""
 
 def song_transitions(events: DataFrame) -> DataFrame:
     """How often one logged song follows another directly within a (user, session)."""
-    d = dedupe_events(plays(events).filter(known_user() & F.col("song").isNotNull()))
-    d = d.select("userId", "sessionId", "ts", "itemInSession", "song", "artist")
+    d = dedupe_events(plays(events).filter(known_user() & F.col("song").isNotNull()),
+                      "userId", "sessionId", "ts", "itemInSession", "song", "artist")
     order = ["ts", "itemInSession", "song", "artist"]
     prev = previous_in_group(d, ["userId", "sessionId"], order, ["song", "artist", "ts"],
                              _hour_bucket(), prefix="from_")
