@@ -56,7 +56,7 @@ def users_history(events: DataFrame) -> DataFrame:
     Of plays at one moment, the one with the greatest level and then the smallest names and
     gender counts.  An attribute that it lacks keeps its last known value.
     """
-    played = plays(events).filter("userId is not null").distinct()
+    played = dedupe_events(plays(events).filter("userId is not null"), "userId", "ts", *_ATTRIBUTES)
     smallest = F.min(F.struct("firstName", "lastName", "gender")).alias("names")
     moments = (played.groupBy("userId", "ts", "level").agg(smallest, F.count("*").alias("n"))
                .groupBy("userId", "ts").agg(F.max(F.struct("level", "names")).alias("looks"), F.sum("n").alias("n"))
