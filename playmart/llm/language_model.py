@@ -8,9 +8,9 @@ probabilities of all words add up to one.
 
 The model predicts a vector as the weighted sum of the vectors of the last units and
 compares it with every unit's own.  It is trained by noise-contrastive estimation,
-which tells real units from noise and needs no sum over all units.  A first fit on a
-bounded sample is followed by a pass over all training texts: each task goes on with
-its own texts, and the results are averaged.  Scores are normalised over all units.
+which tells real units from noise and needs no sum over all units.  It learns from every
+token of all training texts, in rounds: in each round, every task goes on with a share of
+its own tokens, and the results are averaged.  Scores are normalised over all units.
 
 Words are counted over all training texts.  The counts of frequent words go to all
 tasks; tokens of other words are joined with the table of counts.
@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import textblocks
-from playmart.llm.sampling import bounded_sample
 from playmart.llm.storage import stored
 from playmart.sources.tables import read_table
 
@@ -43,11 +42,11 @@ DIMENSIONS = 32
 CONTEXT = 5
 # Added to every count, and to one word never seen.
 SMOOTHING = 0.1
-# Texts of the first fit (about), and how often it goes through them.
-FIRST_TEXTS = 2_000
-FIRST_EPOCHS = 4
-# Of the positions in all training texts, one in so many is trained on.
-POSITIONS = 8
+# Step size of each training round.  A round takes its share of all tokens, so together they take each.
+RATES = (0.01, 0.005, 0.002)
+# With fewer tokens than this, one task learns from each several times, as it needs many steps.
+ENOUGH_TOKENS = 1_000_000
+MOST_EPOCHS = 12
 BATCH = 1024
 NOISE = 64
 # Text bytes whose words a task counts at once, and tokens that it scores at once.
@@ -252,27 +251,31 @@ class Trainer:
         self.weights = Weights(*parts)
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, weights: Weights, rate: float, epochs: int = 1, positions: int = 1) -> Weights:
-    """Train on one in ``positions`` tokens of all texts: every task from ``weights`` on its own, then the mean of the results."""
+def _learn_share(batches: Iterator[pa.RecordBatch], known: Vocabulary, weights: Weights, share: int, epochs: int) -> Iterator[pa.RecordBatch]:
+    """Weights after training on one share of the tokens, the one of the round ``share``, with the number of these tokens."""
+    trainer, tokens = Trainer(weights, known.masses, share, RATES[share]), 0
+    for batch in batches:
+        for part in textblocks.slices(batch, "text"):
+            hashes, endings, words, bounds = _tokens(part["text"])
+            units = known.units(hashes, endings)[words]
+            context = _contexts(units, bounds)
+            mine = np.arange(share, len(units), len(RATES))
+            for _ in range(epochs if len(mine) else 0):
+                for at in np.array_split(trainer.random.permutation(mine), -(-len(mine) // BATCH)):
+                    trainer.learn(context[at], units[at])
+            tokens += len(mine)
+    if tokens:
+        table = trainer.weights.table()
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(table)), pa.int32()), pa.array(np.full(len(table), float(tokens))),
+                                          pa.array(list(table), pa.list_(pa.float64()))], ["row", "tokens", "numbers"])
+
+
+def train(texts: DataFrame, vocabulary: Vocabulary, weights: Weights, share: int, epochs: int) -> Weights:
+    """One round over all texts: every task from ``weights`` on its own, then the mean of the results."""
     shared = texts.sparkSession.sparkContext.broadcast((vocabulary, weights))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, start = shared.value
-        trainer, tokens = Trainer(start, known.masses, 0, rate), 0
-        for batch in batches:
-            for part in textblocks.slices(batch, "text"):
-                hashes, endings, words, bounds = _tokens(part["text"])
-                units = known.units(hashes, endings)[words]
-                context = _contexts(units, bounds)
-                for _ in range(epochs):
-                    order = trainer.random.permutation(len(units))[:-(-len(units) // positions)]
-                    for at in np.array_split(order, -(-len(order) // BATCH)):
-                        trainer.learn(context[at], units[at])
-                    tokens += len(order)
-        if tokens:
-            table = trainer.weights.table()
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(table)), pa.int32()), pa.array(np.full(len(table), float(tokens))),
-                                              pa.array(list(table), pa.list_(pa.float64()))], ["row", "tokens", "numbers"])
+        return _learn_share(batches, *shared.value, share, epochs)
 
     parts = texts.select("text").mapInArrow(learn, "row int, tokens double, numbers array<double>")
     means = [(F.sum(F.col("numbers")[i] * F.col("tokens")) / F.sum("tokens")).alias(f"n{i}") for i in range(DIMENSIONS + 1)]
@@ -281,10 +284,14 @@ def train(texts: DataFrame, vocabulary: Vocabulary, weights: Weights, rate: floa
 
 
 def learn_weights(texts: DataFrame, vocabulary: Vocabulary) -> Weights:
-    """A first fit on a bounded sample (doc_id, text), then a pass over all texts."""
+    """Train on every token of all texts, each in one of the rounds."""
+    epochs = min(MOST_EPOCHS, 1 + ENOUGH_TOKENS // max(vocabulary.tokens, 1))
+    if vocabulary.tokens < ENOUGH_TOKENS:
+        texts = texts.coalesce(1)
     weights = Weights.first(vocabulary.masses)
-    weights = train(bounded_sample(texts, "doc_id", FIRST_TEXTS).repartition(1), vocabulary, weights, 0.01, FIRST_EPOCHS)
-    return train(texts, vocabulary, weights, 0.002, positions=POSITIONS)
+    for share in range(len(RATES)):
+        weights = train(texts, vocabulary, weights, share, epochs)
+    return weights
 
 
 def text_scores(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: Weights) -> DataFrame:

@@ -80,3 +80,13 @@ def test_scores_without_training_texts(spark, corpus):
 def test_words_and_text_ends_are_counted():
     [batch] = lm._count_words([pa.RecordBatch.from_arrays([pa.array(["a B b", None, ""])], ["text"])])
     assert sorted(batch["n"].to_pylist()) == [1, 2, 3]
+
+
+def test_every_token_is_learned_from_once(spark, corpus, monkeypatch):
+    vocabulary = lm.learn_vocabulary(stored(lm.count_words(corpus), "counts"))
+    learned = collections.Counter()
+    monkeypatch.setattr(lm.Trainer, "learn", lambda self, context, units: learned.update(units.tolist()))
+    batches = corpus.select("text").toArrow().to_batches()
+    for share in range(len(lm.RATES)):
+        list(lm._learn_share(iter(batches), vocabulary, lm.Weights.first(vocabulary.masses), share, 1))
+    assert sum(learned.values()) == vocabulary.tokens and learned[0] == corpus.count()
