@@ -68,7 +68,7 @@ FROM d GROUP BY 1"""
 
 def daily_active_users(events: DataFrame) -> DataFrame:
     """Per UTC day: active users, listeners, plays and events, repeats counted once."""
-    d = dedupe_events(events).withColumn("day", utc_date("ts"))
+    d = dedupe_events(events, "ts", "userId", "page").withColumn("day", utc_date("ts"))
     is_play = F.col("page") == F.lit("NextSong")
     return d.groupBy("day").agg(
         F.countDistinct(F.when(known_user(), F.col("userId"))).alias("n_active_users"),
@@ -85,7 +85,7 @@ FROM d GROUP BY 1, 2"""
 
 def page_counts_by_day(events: DataFrame) -> DataFrame:
     """Per (UTC day, page): events (repeats once) and distinct user ids."""
-    d = dedupe_events(events).withColumn("day", utc_date("ts"))
+    d = dedupe_events(events, "ts", "userId", "page").withColumn("day", utc_date("ts"))
     return d.groupBy("day", "page").agg(F.count(F.lit(1)).alias("n_events"),
                                         F.countDistinct("userId").alias("n_users"))
 
@@ -144,7 +144,7 @@ FROM d GROUP BY userId"""
 
 def user_activity_span(events: DataFrame) -> DataFrame:
     """Per known user: first and last event, active days, sessions and plays."""
-    d = dedupe_events(events.filter(known_user()))
+    d = dedupe_events(events.filter(known_user()), "userId", "sessionId", "ts", "page")
     return d.groupBy(F.col("userId").alias("user_id")).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.countDistinct(utc_date("ts")).alias("n_days"),
@@ -193,7 +193,7 @@ FROM d GROUP BY userId, sessionId"""
 
 def session_summary(events: DataFrame) -> DataFrame:
     """One row per (user, session id): events, plays, first and last event, duration."""
-    d = dedupe_events(events.filter(F.col("userId").isNotNull()))
+    d = dedupe_events(events.filter(F.col("userId").isNotNull()), "userId", "sessionId", "ts", "page")
     agg = d.groupBy(F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id")).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(F.col("page") == F.lit("NextSong")).alias("n_plays"),
@@ -220,7 +220,7 @@ def churned_users(events: DataFrame) -> DataFrame:
     level = (cancels.join(first, "userId").filter(F.col("ts") == F.col("churn_ts"))
              .groupBy("userId").agg(F.max("level").alias("level")))
     churn = first.join(level, "userId")
-    before = (dedupe_events(plays(known)).select("userId", "ts")
+    before = (dedupe_events(plays(known), "userId", "ts")
               .join(churn.select("userId", "churn_ts"), "userId")
               .filter(F.col("ts") < F.col("churn_ts"))
               .groupBy("userId").agg(F.count(F.lit(1)).alias("n_plays_before")))
@@ -506,7 +506,7 @@ def upgrade_listening_change(events: DataFrame, days: int = UPGRADE_WINDOW_DAYS)
     upgrades = (known.filter(F.col("page") == F.lit(SUBMIT_UPGRADE_PAGE))
                 .groupBy("userId").agg(F.min("ts").alias("upgrade_ts")))
     span = F.lit(days * 86_400_000)
-    window_plays = (dedupe_events(plays(known)).select("userId", "ts")
+    window_plays = (dedupe_events(plays(known), "userId", "ts")
                     .join(upgrades, "userId")
                     .filter((F.col("ts") >= F.col("upgrade_ts") - span)
                             & (F.col("ts") < F.col("upgrade_ts") + span))

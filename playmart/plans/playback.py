@@ -88,7 +88,7 @@ def song_skip_rates(events: DataFrame) -> DataFrame:
     Plays of one moment all last until the session's next later play.  The last play of a
     session and plays without a length are not judged.
     """
-    played = plays(events).filter(known_user()).distinct().select("userId", "sessionId", "ts", "song", "artist", "length")
+    played = dedupe_events(plays(events).filter(known_user()), "userId", "sessionId", "ts", "song", "artist", "length")
     session = ["userId", "sessionId"]
     moments = played.select(*session, "ts").distinct()
     # The step to a moment from the one before it tells when the earlier one was left.
