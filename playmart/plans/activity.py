@@ -24,6 +24,11 @@ CANCEL_PAGE = "Cancellation Confirmation"
 UPGRADE_PAGE = "Upgrade"
 SUBMIT_UPGRADE_PAGE = "Submit Upgrade"
 
+# Parts in which repeated rows are looked for, for each task that reads the log, and the most
+# of them: with more parts, Spark sorts all rows that a task reads in memory to divide them.
+PARTS_PER_READ = 32
+MOST_PARTS = 200
+
 # DuckDB expressions for the UTC day and hour of an epoch-millisecond ts.
 _DAY_SQL = "DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER)"
 _HOUR_SQL = "CAST(CAST(floor(ts / 3600000) AS BIGINT) % 24 AS INTEGER)"
@@ -39,15 +44,17 @@ def dedupe_events(events: DataFrame, *columns: str) -> DataFrame:
 
     In place of the columns left out, a row carries two 64-bit hashes of all its columns.
     Rows are brought together before repeats are dropped, so a task keeps track of its own
-    part of the log and not of all that it has read.
+    part of the log and not of all that it has read.  A large log is divided into more parts.
     """
+    parts = min(MOST_PARTS, PARTS_PER_READ * events.rdd.getNumPartitions())
+    more = [parts] if parts > int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
     if not columns:
         # A hash of equal numbers may differ if they are fractions (0.0 and -0.0), so these do not place a row.
-        return events.repartition(*[c for c, kind in events.dtypes if kind not in ("double", "float")]).distinct()
+        return events.repartition(*more, *[c for c, kind in events.dtypes if kind not in ("double", "float")]).distinct()
     # A NULL leaves a hash as it was, so where the NULLs are is hashed as well.
     whole = [*events.columns, *[F.isnull(c) for c in events.columns]]
     marks = {f"__mark{seed}": F.xxhash64(F.lit(seed), *whole) for seed in (0, 1)}
-    return events.withColumns(marks).select(*columns, *marks).repartition(*marks).distinct().select(*columns)
+    return events.withColumns(marks).select(*columns, *marks).repartition(*more, *marks).distinct().select(*columns)
 
 
 def _hour_bucket(ts: str = "ts") -> Column:

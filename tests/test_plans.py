@@ -50,3 +50,10 @@ def test_report_builds_its_plays_once(spark, data_root):
     report.collect()
     final = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("song_catalog.parquet") == 1 and final.count("listen_log.parquet") == 1
+
+
+def test_repeats_of_a_larger_log_are_looked_for_in_more_parts(spark):
+    log = spark.range(0, 1000, 1, 5).selectExpr("id % 500 AS ts", "string(id % 5) AS page")
+    for distinct in (activity.dedupe_events(log), activity.dedupe_events(log, "ts")):
+        assert distinct.rdd.getNumPartitions() == 5 * activity.PARTS_PER_READ
+        assert distinct.count() == 500
