@@ -7,26 +7,27 @@ split by (user, hour) so a heavy listener does not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import epoch_ntz, int_div, seconds_between
+from playmart.llm.storage import stored
 from playmart.operators import star
 from playmart.operators.graph import connected_components, pagerank
-from playmart.operators.sequence import previous_in_group
 from playmart.sources import tables
 
 
 def artist_transitions(songplays: DataFrame) -> DataFrame:
-    """(src, dst, weight): one row per consecutive pair of a user's plays by different artists."""
-    base = songplays.select("user_id", "start_time", "artist_id", "song_id")
+    """(src, dst, weight): one row per pair of artists, with how often a user played one right after the other."""
+    order = ["start_time", "artist_id", "song_id"]
     hour = int_div(seconds_between(F.col("start_time"), epoch_ntz()), 3600)
-    prev = previous_in_group(base, ["user_id"], ["start_time", "artist_id", "song_id"],
-                             ["artist_id"], hour)
-    return (prev.filter(F.col("prev_artist_id").isNotNull()
-                        & (F.col("prev_artist_id") != F.col("artist_id")))
-            .groupBy(F.col("prev_artist_id").alias("src"), F.col("artist_id").alias("dst"))
-            .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    rows = songplays.select("user_id", *order, hour.alias("hour"))
+    within = Window.partitionBy("user_id", "hour").orderBy(*order)
+    pairs = rows.select(F.lag("artist_id").over(within).alias("src"), F.col("artist_id").alias("dst"))
+    # The first play of an hour follows the last one of the user's hour before.
+    ends = rows.groupBy("user_id", "hour").agg(F.min(F.struct(*order))["artist_id"].alias("first"), F.max(F.struct(*order))["artist_id"].alias("last"))
+    across = ends.select(F.lag("last").over(Window.partitionBy("user_id").orderBy("hour")).alias("src"), F.col("first").alias("dst"))
+    return pairs.unionByName(across).filter("src <> dst").groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
 def artist_transition_rank(songplays: DataFrame) -> DataFrame:
@@ -44,7 +45,9 @@ def artist_communities(songplays: DataFrame) -> DataFrame:
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.songplay_rows(tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir))
+    """The fact's columns that order plays, stored as they are read several times; so plays and songs are joined once."""
+    rows = star.songplay_rows(tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir))
+    return stored(rows.select("user_id", "start_time", "artist_id", "song_id"), "artist_plays")
 
 
 def run_artist_transition_rank(spark, data_dir):
