@@ -1,5 +1,6 @@
 """Graph and similarity operators against brute-force versions on small built inputs."""
 
+import datetime
 import itertools
 import random
 
@@ -7,9 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.llm.storage import stored
+from playmart.operators import graph
 from playmart.operators.graph import connected_components, pagerank
 from playmart.operators.similarity import similar_sets
-from playmart.plans import models
+from playmart.plans import graphs, models
 from playmart.sources import tables
 from tests.fixtures import events_df
 
@@ -122,3 +125,33 @@ def test_churn_risk_without_cancellations(spark):
     # One listener began on a Sunday, the others on the Monday after.
     rows = models.churn_risk_by_cohort(events_df(spark)).orderBy("cohort_week").collect()
     assert [(r.n_users, r.mean_risk) for r in rows] == [(1, 0), (2, 0)]
+
+
+def test_pagerank_of_separate_graphs_takes_few_steps(spark, monkeypatch):
+    # Separate rings with one shortcut each: plain steps lose only 15 % of the error each, so they would take about 170.
+    rings = [[f"{ring}{i}" for i in range(6)] for ring in "abc"]
+    edges = [(ring[i], ring[(i + 1) % 6], 1.0) for ring in rings for i in range(6)] + [("a0", "a3", 2.0), ("b0", "b2", 1.0), ("c0", "a1", 1.0)]
+    steps = []
+    monkeypatch.setattr(graph, "stored", lambda rows, label: steps.append(label) or stored(rows, label))
+    got = {r.id: r.score for r in pagerank(spark.createDataFrame([(n,) for ring in rings for n in ring], "id string"),
+                                           spark.createDataFrame(edges, "src string, dst string, weight double")).collect()}
+    out = {n: sum(w for s, _, w in edges if s == n) for n in got}
+    for n in got:
+        assert got[n] == pytest.approx(0.15 / 18 + 0.85 * sum(got[s] * w / out[s] for s, d, w in edges if d == n), abs=1e-11)
+    assert steps.count("ranks") < 80
+
+
+def test_churn_model_reads_the_log_once(spark):
+    events = events_df(spark, [(1_700_000_000_000 + u, str(u), "free", page, None, None)
+                               for u in range(40) for page in ("Home", "Cancellation Confirmation")[:1 + u % 2]])
+    plan = models.churn_prediction(events)._jdf.queryExecution().optimizedPlan().toString()
+    assert "churn_risk" in plan and "Aggregate" not in plan and "Join" not in plan
+
+
+def test_artist_transitions_cross_hours_but_not_users(spark):
+    hour = datetime.timedelta(hours=1)
+    start = datetime.datetime(2020, 1, 1)
+    plays = [("u", start, "a"), ("u", start + hour / 2, "b"), ("u", start + 5 * hour, "a"), ("u", start + 5 * hour, "b"), ("u", start + 6 * hour, "b"),
+             ("v", start + 7 * hour, "c"), (None, start, "a"), (None, start + hour, "c")]
+    rows = spark.createDataFrame([(user, at, artist, "s") for user, at, artist in plays], "user_id string, start_time timestamp_ntz, artist_id string, song_id string")
+    assert {tuple(r) for r in graphs.artist_transitions(rows).collect()} == {("a", "b", 2.0), ("b", "a", 1.0), ("a", "c", 1.0)}
