@@ -66,3 +66,9 @@ def test_salted_play_join_equals_the_plain_join(spark, data_root):
         salted = star.songplay_rows(events, catalog, salt=True)
         assert sorted(map(tuple, salted.collect()), key=repr) == \
             sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_ordered_rows_are_stored_compressed(spark):
+    numbered = assign_dense_ids(spark.range(50).selectExpr("id % 7 AS a", "id AS b"), ["a", "b"], "n")
+    assert any("ordered_rows" in file for file in numbered.inputFiles())
+    assert [r.n for r in numbered.orderBy("a", "b").collect()] == list(range(50))
