@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
+from playmart.llm.storage import stored
 from playmart.operators import star
 from playmart.plans.analyses import table_row_counts
 from playmart.session import scratch_path
@@ -57,14 +58,14 @@ def load_staging_events(wh: Warehouse, lines: DataFrame,
     paths = json_load.mapping_paths(mapping)
     json_load.rules_for(schemas.STAGING_EVENTS, paths)
     # Parse once into the shared checkpoint folder; both writes read that copy.
-    parsed = json_load.parse_log_lines(lines, paths).checkpoint(eager=True)
+    parsed = stored(json_load.parse_log_lines(lines, paths), "parsed_lines")
     json_load.bad_log_lines(parsed).write.insertInto(wh.qualified(LOG_QUARANTINE))
     wh.append("staging_events", json_load.staged_log(parsed))
 
 
 def load_staging_songs(wh: Warehouse, files: DataFrame) -> None:
     """Stage song files by key name; bad files go to the song quarantine."""
-    parsed = json_load.parse_song_files(files).checkpoint(eager=True)
+    parsed = stored(json_load.parse_song_files(files), "parsed_songs")
     json_load.bad_song_files(parsed).write.insertInto(wh.qualified(SONG_QUARANTINE))
     wh.append("staging_songs", json_load.staged_songs(parsed))
 
