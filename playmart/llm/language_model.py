@@ -51,7 +51,7 @@ BATCH = 1024
 NOISE = 64
 # Text bytes whose words a task counts at once, and tokens that it scores at once.
 COUNTED_BYTES = 1 << 22
-SCORED_TOKENS = 1 << 13
+SCORED_TOKENS = 1 << 10
 
 
 @dataclass(frozen=True)
@@ -112,9 +112,11 @@ class Weights:
 
     def expected(self, context: np.ndarray) -> np.ndarray:
         """The predicted vector of each context, with a one for the bias."""
-        out = np.ones((len(context), DIMENSIONS + 1), self.before.dtype)
-        out[:, :-1] = np.einsum("ncd,cd->nd", self.before[context], self.places)
-        return out
+        weighted = (self.before * self.places[:, None]).astype(np.float32)
+        total = weighted[0].take(context[:, 0], axis=0)
+        for back in range(1, CONTEXT):
+            total += weighted[back].take(context[:, back], axis=0)
+        return np.append(total, np.ones((len(context), 1), np.float32), axis=1)
 
     def log_probabilities(self, context: np.ndarray, units: np.ndarray) -> np.ndarray:
         """Decimal logarithm of each unit's probability after its context, normalised over all units."""
@@ -125,7 +127,7 @@ class Weights:
             values -= values.max(axis=1, keepdims=True)
             hit = values[np.arange(len(values)), units[part]].astype(np.float64)
             np.exp(values, out=values)
-            out[part] = hit - np.log(values.sum(axis=1, dtype=np.float64))
+            out[part] = hit - np.log(values.sum(axis=1))
         return out / np.log(10)
 
 
@@ -223,23 +225,25 @@ class Trainer:
         self.weights, self.rate, self.step = weights, rate, 0
         self.random = np.random.default_rng(seed)
         self.noise = masses / masses.sum()
+        self.log_noise = np.log(NOISE * self.noise)
         self.means = [np.zeros_like(part) for part in (weights.before, weights.predicted, weights.places)]
         self.squares = [np.zeros_like(part) for part in self.means]
 
     def learn(self, context: np.ndarray, units: np.ndarray) -> None:
         before, predicted, places = self.weights.before, self.weights.predicted, self.weights.places
-        seen = before[context]
-        expected = self.weights.expected(context)
+        expected, single = self.weights.expected(context), predicted.astype(np.float32)
         noise = self.random.choice(UNITS, NOISE, p=self.noise)
         # How much likelier a unit is real than noise; each token is told from the same NOISE samples.
-        real = (expected * predicted[units]).sum(axis=1) - np.log(NOISE * self.noise[units])
-        false = expected @ predicted[noise].T - np.log(NOISE * self.noise[noise])
+        likelier = single.copy()
+        likelier[:, -1] -= self.log_noise
+        real = np.einsum("nd,nd->n", expected, likelier.take(units, axis=0))
+        false = expected @ likelier[noise].T
         real, false = 1 / (1 + np.exp(np.clip(real, -30, 30))), -1 / (1 + np.exp(np.clip(-false, -30, 30)))
-        of_expected = (real[:, None] * predicted[units] + false @ predicted[noise])[:, :-1]
-        of_predicted = _summed_rows(units, real[:, None] * expected)
-        np.add.at(of_predicted, noise, false.T @ expected)
-        of_before = _summed_rows(context.ravel(), (of_expected[:, None, :] * places).reshape(-1, DIMENSIONS))
-        of_places = np.einsum("nd,ncd->cd", of_expected, seen)
+        of_expected = (real[:, None] * single.take(units, axis=0) + false @ single[noise])[:, :-1].astype(np.float64)
+        of_predicted = _summed_rows(np.append(units, noise), np.concatenate([real[:, None] * expected, false.T @ expected]))
+        # Summed for each place and unit first, as both slopes follow from these few sums.
+        of_seen = np.stack([_summed_rows(context[:, back], of_expected) for back in range(CONTEXT)])
+        of_before, of_places = (of_seen * places[:, None]).sum(axis=0), (of_seen * before).sum(axis=1)
         self.step += 1
         parts = []
         for number, (part, slope) in enumerate(zip((before, predicted, places), (of_before, of_predicted, of_places))):

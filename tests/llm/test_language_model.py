@@ -90,3 +90,13 @@ def test_every_token_is_learned_from_once(spark, corpus, monkeypatch):
     for share in range(len(lm.RATES)):
         list(lm._learn_share(iter(batches), vocabulary, lm.Weights.first(vocabulary.masses), share, 1))
     assert sum(learned.values()) == vocabulary.tokens and learned[0] == corpus.count()
+
+
+def test_predictions_are_weighted_sums_in_single_precision():
+    random = np.random.default_rng(1)
+    weights = lm.Weights(random.normal(size=(lm.UNITS, lm.DIMENSIONS)), random.normal(size=(lm.UNITS, lm.DIMENSIONS + 1)),
+                         random.normal(size=(lm.CONTEXT, lm.DIMENSIONS)))
+    context = random.integers(0, lm.UNITS, (50, lm.CONTEXT))
+    found = weights.expected(context)
+    assert found.dtype == np.float32 and (found[:, -1] == 1).all()
+    assert np.allclose(found[:, :-1], (weights.before[context] * weights.places).sum(axis=1), atol=1e-4)
