@@ -155,3 +155,8 @@ def test_artist_transitions_cross_hours_but_not_users(spark):
              ("v", start + 7 * hour, "c"), (None, start, "a"), (None, start + hour, "c")]
     rows = spark.createDataFrame([(user, at, artist, "s") for user, at, artist in plays], "user_id string, start_time timestamp_ntz, artist_id string, song_id string")
     assert {tuple(r) for r in graphs.artist_transitions(rows).collect()} == {("a", "b", 2.0), ("b", "a", 1.0), ("a", "c", 1.0)}
+
+
+def test_churn_features_do_not_sort_the_log_to_find_users(spark):
+    plan = models.churn_features(events_df(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan
