@@ -46,15 +46,15 @@ def dedupe_events(events: DataFrame, *columns: str) -> DataFrame:
     Rows are brought together before repeats are dropped, so a task keeps track of its own
     part of the log and not of all that it has read.  A large log is divided into more parts.
     """
+    # Always a number, as Spark may merge parts whose number it chose, however large their rows are in memory.
     parts = min(MOST_PARTS, PARTS_PER_READ * events.rdd.getNumPartitions())
-    more = [parts] if parts > int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
     if not columns:
         # A hash of equal numbers may differ if they are fractions (0.0 and -0.0), so these do not place a row.
-        return events.repartition(*more, *[c for c, kind in events.dtypes if kind not in ("double", "float")]).distinct()
+        return events.repartition(parts, *[c for c, kind in events.dtypes if kind not in ("double", "float")]).distinct()
     # A NULL leaves a hash as it was, so where the NULLs are is hashed as well.
     whole = [*events.columns, *[F.isnull(c) for c in events.columns]]
     marks = {f"__mark{seed}": F.xxhash64(F.lit(seed), *whole) for seed in (0, 1)}
-    return events.withColumns(marks).select(*columns, *marks).repartition(*more, *marks).distinct().select(*columns)
+    return events.withColumns(marks).select(*columns, *marks).repartition(parts, *marks).distinct().select(*columns)
 
 
 def _hour_bucket(ts: str = "ts") -> Column:

@@ -1,8 +1,11 @@
 """Physical plans: filters reach the scan, only needed columns are read, no Python or cartesian steps."""
 
+import pytest
+
 from playmart.operators import star
 from playmart.plans import activity, analyses
 from playmart.sources import tables
+from tests.fixtures import events_df
 
 
 def _plan(df):
@@ -57,3 +60,14 @@ def test_repeats_of_a_larger_log_are_looked_for_in_more_parts(spark):
     for distinct in (activity.dedupe_events(log), activity.dedupe_events(log, "ts")):
         assert distinct.rdd.getNumPartitions() == 5 * activity.PARTS_PER_READ
         assert distinct.count() == 500
+
+
+@pytest.mark.parametrize("columns", [(), ("ts", "length")])
+def test_parts_of_a_log_are_not_merged_when_repeats_are_dropped(spark, columns):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        log = events_df(spark).coalesce(1)
+        assert activity.dedupe_events(log, *columns).rdd.getNumPartitions() == activity.PARTS_PER_READ
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
